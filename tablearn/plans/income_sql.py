@@ -108,7 +108,7 @@ BIN_QUANTILE_SQL = with_clean(
         f"FROM clean WHERE split = 'train' AND age IS NOT NULL)" for q in (4, 6, 7))
     + "\n" + " UNION ALL ".join(
         f"SELECT person_id, {q} AS q, CAST(CASE WHEN age IS NULL THEN -1 ELSE "
-        f"len(list_filter((SELECT e FROM e{q}), x -> age > x)) END AS INTEGER) AS code FROM clean"
+        f"len(list_filter((SELECT e FROM e{q}), lambda x: age > x)) END AS INTEGER) AS code FROM clean"
         for q in (4, 6, 7)))
 
 COUNT_ENCODE_SQL = with_clean(
