@@ -169,3 +169,32 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     refit_nodes = tr.node_table(fit).where(F.col("model") == refit_model).where(F.col("depth") <= best["depth"])
     save_table(refit_nodes.drop("split_f", "majority"), work_path(spark, "models", "car_grid_search_best"))
     return out
+
+
+_FEATURE_ROWS = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i} AS position, {f} AS value, class FROM car_evals WHERE split = 'train'"
+    for i, f in enumerate(FEATURES))
+
+SPLIT_GAIN_SQL = (
+    "WITH long AS (" + _FEATURE_ROWS + "),\n"
+    "pv AS (SELECT feature, position, value, class, count(*) AS c FROM long GROUP BY ALL),\n"
+    "vi AS (SELECT feature, position, value, sum(c) AS n, -sum(c / t * log2(c / t)) AS entropy, "
+    "1 - sum((c / t) ^ 2) AS gini, 1 - max(c) / max(t) AS majority_error FROM "
+    "(SELECT *, sum(c) OVER (PARTITION BY feature, value) AS t FROM pv) GROUP BY ALL),\n"
+    "pc AS (SELECT class, count(*) AS c, sum(count(*)) OVER () AS t FROM car_evals WHERE split = 'train' "
+    "GROUP BY 1),\n"
+    "par AS (SELECT -sum(c / t * log2(c / t)) AS entropy, 1 - sum((c / t) ^ 2) AS gini, "
+    "1 - max(c) / max(t) AS majority_error FROM pc),\n"
+    "g AS (SELECT feature, position, (SELECT entropy FROM par) - sum(n * entropy) / sum(n) AS entropy, "
+    "(SELECT gini FROM par) - sum(n * gini) / sum(n) AS gini, "
+    "(SELECT majority_error FROM par) - sum(n * majority_error) / sum(n) AS majority_error FROM vi GROUP BY ALL),\n"
+    "gl AS (SELECT feature, position, 'entropy' AS criterion, entropy AS gain FROM g UNION ALL "
+    "SELECT feature, position, 'gini', gini FROM g UNION ALL "
+    "SELECT feature, position, 'majority_error', majority_error FROM g)\n")
+
+SPLIT_GAIN_SQL_BODY = "SELECT feature, criterion, gain FROM gl"
+BEST_SPLIT_SQL_BODY = (
+    "SELECT criterion, feature, gain FROM (SELECT *, max(gain) OVER (PARTITION BY criterion) AS top FROM gl) "
+    "WHERE gain >= top - 1e-12 QUALIFY row_number() OVER (PARTITION BY criterion ORDER BY position) = 1")
+BEST_SPLIT_SQL = SPLIT_GAIN_SQL + BEST_SPLIT_SQL_BODY
+SPLIT_GAIN_SQL = SPLIT_GAIN_SQL + SPLIT_GAIN_SQL_BODY
