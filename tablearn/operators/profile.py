@@ -116,16 +116,28 @@ def missing_report(df: DataFrame, split: str, columns: Sequence[str], sentinel:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every column pair (a before b) on pairwise-complete rows.
 
-    Two passes: column means, then shifted co-moments of every pair in one
-    aggregation, which keeps the cancellation error small.  r is NULL when a
-    deviation is 0 or fewer than two rows remain.
+    Three aggregations: NULL counts and column means, then shifted co-moments
+    in one pass.  Pairs of two NULL-free columns share per-column sums and
+    need only their cross sum; only pairs touching a column with NULLs carry
+    the six pairwise-complete sums.  r is NULL when a deviation is 0 or fewer
+    than two rows remain.
     """
-    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    shifted = df.select(*[(F.col(c).cast("double") - F.lit(means[c] or 0.0)).alias(c) for c in columns])
-    aggs = []
+    first = df.agg(F.count(F.lit(1)).alias("_rows"),
+                   *[F.count(c).alias(f"n_{i}") for i, c in enumerate(columns)],
+                   *[F.avg(F.col(c).cast("double")).alias(f"m_{i}") for i, c in enumerate(columns)]).first()
+    complete = {i for i in range(len(columns)) if first[f"n_{i}"] == first["_rows"]}
+    shifted = df.select(*[(F.col(c).cast("double") - F.lit(first[f"m_{i}"] or 0.0)).alias(c)
+                          for i, c in enumerate(columns)])
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for i in complete:
+        x = F.col(columns[i])
+        aggs += [F.sum(x).alias(f"s_{i}"), F.sum(x * x).alias(f"ss_{i}")]
     pairs = list(itertools.combinations(range(len(columns)), 2))
     for i, j in pairs:
         a, b = F.col(columns[i]), F.col(columns[j])
+        if i in complete and j in complete:
+            aggs.append(F.sum(a * b).alias(f"sab_{i}_{j}"))
+            continue
         both = a.isNotNull() & b.isNotNull()
         xa, xb = F.when(both, a), F.when(both, b)
         aggs += [F.count(xa).alias(f"n_{i}_{j}"), F.sum(xa).alias(f"sa_{i}_{j}"), F.sum(xb).alias(f"sb_{i}_{j}"),
@@ -134,15 +146,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     row = shifted.agg(*aggs).first()
     out = []
     for i, j in pairs:
-        n = row[f"n_{i}_{j}"]
+        if i in complete and j in complete:
+            n = row["_rows"]
+            sa, sb, saa, sbb = row[f"s_{i}"], row[f"s_{j}"], row[f"ss_{i}"], row[f"ss_{j}"]
+        else:
+            n = row[f"n_{i}_{j}"]
+            sa, sb, saa, sbb = (row[f"sa_{i}_{j}"], row[f"sb_{i}_{j}"], row[f"saa_{i}_{j}"],
+                                row[f"sbb_{i}_{j}"])
         r = None
         if n and n >= 2:
-            sa, sb = row[f"sa_{i}_{j}"], row[f"sb_{i}_{j}"]
-            vaa = row[f"saa_{i}_{j}"] / n - (sa / n) ** 2
-            vbb = row[f"sbb_{i}_{j}"] / n - (sb / n) ** 2
+            vaa = saa / n - (sa / n) ** 2
+            vbb = sbb / n - (sb / n) ** 2
             cov = row[f"sab_{i}_{j}"] / n - (sa / n) * (sb / n)
-            if vaa > 1e-300 and vbb > 1e-300 and not _degenerate(vaa, row[f"saa_{i}_{j}"] / n) \
-                    and not _degenerate(vbb, row[f"sbb_{i}_{j}"] / n):
+            if vaa > 1e-300 and vbb > 1e-300 and not _degenerate(vaa, saa / n) \
+                    and not _degenerate(vbb, sbb / n):
                 r = max(-1.0, min(1.0, cov / (vaa * vbb) ** 0.5))
         out.append((columns[i], columns[j], r, int(n or 0)))
     return df.sparkSession.createDataFrame(out, "col_a string, col_b string, r double, n long")
