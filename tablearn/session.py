@@ -8,6 +8,7 @@ fresh private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -64,6 +65,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "tablearn"] + [p.strip("/") for p in parts])
 
 
+def source_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path under the shared folder that is specific to one input folder, so
+    results of different inputs in one session never mix."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return work_path(spark, "by_source", tag, *parts)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
