@@ -78,9 +78,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
+
+    The result has no lineage, so a lost executor re-reads files instead of
+    recomputing earlier iterations.  Reading the written files (rather than
+    keeping a checkpointed plan) also resets the optimizer's size estimate to
+    the real file size; estimates carried across many iterative joins would
+    otherwise multiply without bound and make planning itself slow."""
+    spark = df.sparkSession
+    path = fresh_path(spark, "cut")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(sf_dir: str, name: str) -> str:
