@@ -28,7 +28,7 @@ FEATURES = ["limit_bal", "sex", "education", "marriage", "age", "pay_0", "pay_2"
             "pay_amt1", "pay_amt2", "pay_amt3", "pay_amt4", "pay_amt5", "pay_amt6"]
 FOREST_TREES = 100
 FOREST_DEPTH = 10
-CREDIT_BOOST = gbt.BoostSettings(n_trees=60, max_depth=4, rate=0.2, subsample=0.9, colsample=0.8,
+CREDIT_BOOST = gbt.BoostSettings(n_trees=30, max_depth=4, rate=0.3, subsample=0.9, colsample=0.8,
                                  min_child_weight=1.0, gamma=0.0, reg_lambda=1.0, reg_alpha=0.0, seed=SEED)
 
 
