@@ -161,10 +161,15 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
         eligible = (F.col("n_classes") > 1) & (F.col("left") > 0) & \
             ((depth_of < 0) | (F.lit(depth) < depth_of))
 
-        exploded = train.select("model", "path", "used", "y", "w", F.posexplode("x").alias("f", "v"))
-        exploded = exploded.where(_bit(F.col("used"), F.col("f")) == 0)
         if random_trees:
-            exploded = exploded.where(_sampled(F.col("f"), F.col("used"), n_feat, k_of, seed_of))
+            # The node's feature sample is drawn once per row, and only the
+            # sampled features are exploded.
+            chosen = _sample(F.col("used"), n_feat, k_of, seed_of)
+            exploded = train.select("model", "path", "used", "y", "w", F.inline(F.transform(
+                chosen, lambda g: F.struct(g.alias("f"), F.element_at(F.col("x"), g + 1).alias("v")))))
+        else:
+            exploded = train.select("model", "path", "used", "y", "w", F.posexplode("x").alias("f", "v"))
+            exploded = exploded.where(_bit(F.col("used"), F.col("f")) == 0)
         counts = exploded.groupBy("model", "path", "f", "v", "y").agg(F.sum("w").alias("c"))
         per_value = counts.groupBy("model", "path", "f", "v").agg(
             F.sum(c).alias("nv"), F.sum(c * F.log2(c)).alias("sv"), F.sum(c * c).alias("qv"),
@@ -232,16 +237,15 @@ def _bit(mask: Column, i: Column) -> Column:
     return F.call_function("shiftright", mask, i).bitwiseAND(F.lit(1).cast("long"))
 
 
-def _sampled(f: Column, used: Column, n_feat: int, k: Column, seed: Column) -> Column:
-    """True when feature ``f`` is among the ``k`` unused features with the
-    lowest seeded hash of (seed, model, node, feature): a fresh uniform sample
-    per node that every row of the node agrees on."""
+def _sample(used: Column, n_feat: int, k: Column, seed: Column) -> Column:
+    """The ``k`` unused features with the lowest seeded hash of (seed, model,
+    node, feature): a fresh uniform sample per node that every row of the node
+    agrees on (all unused features when ``k`` or fewer remain)."""
     unused = F.filter(F.sequence(F.lit(0), F.lit(n_feat - 1)),
                       lambda g: _bit(used, g) == 0)
     keyed = F.transform(unused, lambda g: F.struct(
         F.xxhash64(seed, F.col("model"), F.col("path"), g).alias("h"), g.alias("g")))
-    chosen = F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["g"])
-    return F.array_contains(chosen, f)
+    return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["g"])
 
 
 # ---------------------------------------------------------------- reading a fit
