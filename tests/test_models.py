@@ -20,7 +20,7 @@ def toy(spark):
     return frame, spark.createDataFrame(frame)
 
 
-def _reference_fit(x, y, c=1.0):
+def _newton_fit(x, y, c=1.0):
     z = np.column_stack([np.ones(len(y)), (x - x.mean(0)) / x.std(0)])
     w = np.zeros(z.shape[1])
     pen = np.eye(len(w))
@@ -33,10 +33,10 @@ def _reference_fit(x, y, c=1.0):
     return w
 
 
-def test_single_model_matches_newton_reference(toy):
+def test_single_model_matches_plain_newton(toy):
     frame, df = toy
     w, _ = lg.fit_logistic(df, ["a", "b", "c"], "y")[None]
-    expect = _reference_fit(frame[["a", "b", "c"]].to_numpy(float), frame.y.to_numpy(float))
+    expect = _newton_fit(frame[["a", "b", "c"]].to_numpy(float), frame.y.to_numpy(float))
     assert np.allclose(w, expect, atol=1e-8)
 
 
@@ -45,7 +45,7 @@ def test_fold_models_train_on_the_other_folds(toy):
     fits = lg.fit_logistic(df, ["a", "b", "c"], "y", fold="fold", models=[0, 1, 2])
     for k in range(3):
         part = frame[frame.fold != k]
-        expect = _reference_fit(part[["a", "b", "c"]].to_numpy(float), part.y.to_numpy(float))
+        expect = _newton_fit(part[["a", "b", "c"]].to_numpy(float), part.y.to_numpy(float))
         assert np.allclose(fits[k][0], expect, atol=1e-8)
 
 
