@@ -7,7 +7,8 @@ and target means per country, quantile edges, means and deviations, one-hot
 levels and modes - which is written to the shared folder so scoring can reuse
 it without refitting.  ``apply_*`` reads that table and turns any rows into
 features with one projection; the country lookups become literal maps, since
-a country domain stays small however many rows there are.  Long outputs are ``(person_id, split, feature, value)``.
+a country domain stays small however many rows there are.  Long outputs are
+``(person_id, split, feature, value)``.
 
 Counts, target means and modes come from training rows; quantile edges and
 standardisation statistics come from all rows, as the recipes specify.
@@ -28,7 +29,7 @@ from tablearn.operators import trees as tr
 from tablearn.plans.tree_plans import sweep_errors
 from tablearn.session import source_path
 from tablearn.sources.ingest import income_clean_table
-from tablearn.sources.store import resume, save_table
+from tablearn.sources.store import resume
 
 SEED = 0
 NOMINALS = ["workclass", "marital_status", "occupation", "relationship", "race", "sex"]
