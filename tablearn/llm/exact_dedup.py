@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from tablearn.llm.frames import broadcast_if_small, documents, packed
 from tablearn.session import cut_lineage, fresh_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State on disk; without preallocated files, which cost megabytes for each of many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -39,18 +42,20 @@ def digest_state(landed: str, schema, state: str, files: int) -> DataFrame:
 
     Running it again with the same ``state`` folder takes in only new files."""
     spark = SparkSession.active()
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(landed)
                   .groupBy("digest").agg(F.min(_order()).alias("first"), F.count("*").alias("n")))
         stream.writeStream.format("noop").outputMode("update").option("checkpointLocation", state) \
               .trigger(availableNow=True).start().awaitTermination()
+        kept = spark.read.format("statestore").load(state)
+        first, n = (kept.schema["value"].dataType.names[i] for i in (0, 1))
+        return cut_lineage(kept.select("key.digest", kept["value"][first].alias("first"), kept["value"][n].alias("n")))
     finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
-    kept = spark.read.format("statestore").load(state)
-    first, n = (kept.schema["value"].dataType.names[i] for i in (0, 1))
-    return kept.select("key.digest", kept["value"][first].alias("first"), kept["value"][n].alias("n"))
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _order() -> Column:
@@ -70,7 +75,7 @@ def exact_duplicate_groups(docs: DataFrame, carry: Sequence[str] | None = None,
     row = docs.select(packed(docs, carry), F.monotonically_increasing_id().alias("row"))
     row.withColumn("digest", digest(normalised(F.col("doc.text")))).write.parquet(path)
     landed = spark.read.parquet(path)
-    states = cut_lineage(digest_state(path, landed.schema, state, files))
+    states = digest_state(path, landed.schema, state, files)
 
     shared = broadcast_if_small(states.where("n > 1").select("digest", "first"))
     texts = landed.join(shared, "digest").select("digest", "row", "first", _order().alias("own"),
