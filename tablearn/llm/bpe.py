@@ -31,7 +31,7 @@ from tablearn.llm.frames import documents, map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 KEPT_PIECE = 64         # longest piece whose ids are remembered
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 2_000_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -52,35 +52,36 @@ def pair_ranks(ranks: dict[bytes, int]) -> dict[tuple[int, int], int]:
             if t[:i] in ranks and t[i:] in ranks}
 
 
-def merge_piece(ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
-    """The tokens of a piece, from those of its single bytes."""
+def merge_piece(ids: list[int], pairs: dict[tuple[int, int], int], places: list[tuple[int, int, int]]) -> list[int]:
+    """The tokens of a piece, from those of its single bytes.
+
+    ``places`` holds the word, the bit in it and the word's bit in the top level for each rank."""
     n, join = len(ids), pairs.get
     after, before = list(range(1, n + 1)), list(range(-1, n))
     waiting = list(map(join, zip(ids, ids[1:]))) + [None]  # rank of the pair that starts here, as last queued
     top, words, buckets = 0, {}, {}
-    fresh = [(rank, i) for i, rank in enumerate(waiting) if rank is not None]
-    while True:
-        for rank, i in fresh:
+    for i, rank in enumerate(waiting):
+        if rank is not None:
             if rank in buckets:
-                heappush(buckets[rank], i)
+                buckets[rank].append(i)
             else:
                 buckets[rank] = [i]
-                word = rank >> 8
-                words[word] = words.get(word, 0) | 1 << (rank & 255)
-                top |= 1 << word
-        if not top:
-            return [token for token in ids if token >= 0]
+                word, bit, top_bit = places[rank]
+                words[word] = words[word] | bit if top & top_bit else bit
+                top |= top_bit
+    while top:
         word = (top & -top).bit_length() - 1
         bits = words[word]
         rank = word << 8 | (bits & -bits).bit_length() - 1
         bucket = buckets[rank]
-        i = heappop(bucket)
-        if not bucket:
+        if len(bucket) > 1:
+            i = heappop(bucket)
+        else:
+            i = bucket[0]
             del buckets[rank]
             words[word] = bits = bits & bits - 1
             if not bits:
                 top &= top - 1
-        fresh = []
         if waiting[i] != rank:
             continue
         gone = after[i]
@@ -88,12 +89,20 @@ def merge_piece(ids: list[int], pairs: dict[tuple[int, int], int]) -> list[int]:
         right, left = after[gone], before[i]
         after[i], before[right] = right, i
         waiting[i] = new = join((rank, ids[right])) if right < n else None
-        if new is not None:
-            fresh.append((new, i))
-        if left >= 0:
-            waiting[left] = new = join((ids[left], rank))
+        while True:
             if new is not None:
-                fresh.append((new, left))
+                if new in buckets:
+                    heappush(buckets[new], i)
+                else:
+                    buckets[new] = [i]
+                    word, bit, top_bit = places[new]
+                    words[word] = words[word] | bit if top & top_bit else bit
+                    top |= top_bit
+            if left < 0:
+                break
+            i, left = left, -1
+            waiting[i] = new = join((ids[i], rank))
+    return [token for token in ids if token >= 0]
 
 
 class ByteBpe(dict):
@@ -103,12 +112,13 @@ class ByteBpe(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.pairs = pair_ranks(ranks)
+        self.places = [(rank >> 8, 1 << (rank & 255), 1 << (rank >> 8)) for rank in range(max(ranks.values(), default=0) + 1)]
         self.bytes = [ranks.get(bytes([b]), -1) for b in range(256)]
         self.split, self.split_ascii = regex.compile(SPLIT_PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
         self.tokens = {rank: token for token, rank in ranks.items()}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_piece([self.bytes[b] for b in piece.encode()], self.pairs)
+        ids = merge_piece([self.bytes[b] for b in piece.encode()], self.pairs, self.places)
         packed = np.array(ids, "<u4").tobytes()
         if len(piece) <= KEPT_PIECE:
             if len(self) >= KEPT_PIECES:

@@ -24,9 +24,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     A-Z are lower-cased, words end at ASCII white space, and every text, NULL and
     empty ones too, closes with the ``END`` token."""
+    if texts.offset:  # lower-casing part of a larger array would shift its strings
+        texts = texts.take(pa.array(np.arange(len(texts))))
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
     coded = lists.flatten().dictionary_encode()
-    words = coded.dictionary.to_pylist()
+    words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     stops = lists.offsets.to_numpy()[1:] - lists.offsets[0].as_py()
     if "" in words:

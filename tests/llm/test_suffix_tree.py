@@ -38,6 +38,8 @@ def test_words_and_stops():
     names = {}
     for word, h in zip([w for t in expected for w in t], hashes[index].tolist()):
         assert names.setdefault(h, word) == word
+    part = words.split_words(pa.array(["É é" * 9] * 5 + ODD).slice(5))
+    assert (part[1][part[0]] == hashes[index]).all()
     assert len(words.split_words(pa.array([], pa.string()))[0]) == 0
 
 
