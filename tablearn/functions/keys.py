@@ -80,7 +80,10 @@ def running_total(df: DataFrame, order: Sequence[Column], bucket: Column,
     window = (Window.partitionBy(*groups, "_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranked = tagged.withColumn("_local", F.sum("_w").over(window))
-    joined = ranked.join(F.broadcast(offset_df), on=[*groups, "_bucket"], how="inner")
+    keys = [*groups, "_bucket"]
+    offset_df = offset_df.toDF(*[f"_key{i}" for i in range(len(keys))], "_offset")
+    same = [F.col(f"`{k}`").eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]  # NULL is a group too
+    joined = ranked.join(F.broadcast(offset_df), same, "inner").drop(*offset_df.columns[:-1])
     total = F.col("_offset") + F.col("_local")
     if weight is None:
         total = total.cast("long")
