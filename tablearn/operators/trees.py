@@ -142,7 +142,7 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
     frontier = rows.select(
         F.col("model").cast("int").alias("model"), F.col("row_id").cast("long").alias("row_id"),
         F.col("x"), F.col("y").cast("int").alias("y"), F.col("w").cast("double").alias("w"),
-        F.lit("").alias("path"), F.lit(0).cast("long").alias("used"),
+        F.lit("").alias("path"), F.array().cast("array<int>").alias("used"),
         F.array().cast("array<int>").alias("preds"))
     node_levels: list[DataFrame] = []
     finished: list[DataFrame] = []
@@ -150,15 +150,15 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
     while True:
         frontier = cut_lineage(frontier)
         train = frontier.where(F.col("w") > 0)
-        cls = train.groupBy("model", "path", "used", "y").agg(F.sum("w").alias("c"))
+        cls = train.groupBy("model", "path", "y").agg(F.sum("w").alias("c"))
         c = F.col("c")
-        node = cls.groupBy("model", "path", "used").agg(
+        node = cls.groupBy("model", "path").agg(
             F.sum(c).alias("n"), F.sum(c * F.log2(c)).alias("clogc"), F.sum(c * c).alias("sq"),
             F.max(c).alias("mx"), F.min_by("y", F.struct(-c, F.col("y"))).alias("majority"),
             F.count(F.lit(1)).alias("n_classes"),
             F.map_from_entries(F.collect_list(F.struct("y", "c"))).alias("class_w"))
-        node = node.withColumn("left", F.lit(n_feat) - F.bit_count(F.col("used")))
-        eligible = (F.col("n_classes") > 1) & (F.col("left") > 0) & \
+        left = F.lit(n_feat - depth)  # every level above used one feature
+        eligible = (F.col("n_classes") > 1) & (left > 0) & \
             ((depth_of < 0) | (F.lit(depth) < depth_of))
 
         if random_trees:
@@ -169,7 +169,7 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
                 chosen, lambda g: F.struct(g.alias("f"), F.element_at(F.col("x"), g + 1).alias("v")))))
         else:
             exploded = train.select("model", "path", "used", "y", "w", F.posexplode("x").alias("f", "v"))
-            exploded = exploded.where(_bit(F.col("used"), F.col("f")) == 0)
+            exploded = exploded.where(~F.array_contains("used", F.col("f")))
         counts = exploded.groupBy("model", "path", "f", "v", "y").agg(F.sum("w").alias("c"))
         per_value = counts.groupBy("model", "path", "f", "v").agg(
             F.sum(c).alias("nv"), F.sum(c * F.log2(c)).alias("sv"), F.sum(c * c).alias("qv"),
@@ -193,7 +193,7 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
         split = F.when(eligible, F.col("b.f"))
         reason = F.lit(None).cast("string")
         for cond, label in ((depth_of >= 0) & (F.lit(depth) >= depth_of), "max_depth"), \
-                (F.col("n_classes") <= 1, "pure"), (F.col("left") <= 0, "no_feature"):
+                (F.col("n_classes") <= 1, "pure"), (left <= 0, "no_feature"):
             reason = F.when(cond, F.lit(label)).otherwise(reason)
         decisions = decided.select(
             "model", "path", F.lit(depth).alias("depth"), split.alias("split_f"),
@@ -212,11 +212,11 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
         f = F.col("split_f")
         v = F.element_at(F.col("x"), f + 1)
         piece = F.concat(F.element_at(fnames, f + 1), F.lit("="),
-                         F.coalesce(F.element_at(F.element_at(lnames, f + 1), v + 1), v.cast("string")))
+                         F.coalesce(F.get(F.element_at(lnames, f + 1), v), v.cast("string")))
         child_path = F.when(F.col("path") == "", piece).otherwise(F.concat(F.col("path"), F.lit("/"), piece))
         frontier = routed.where(~stop).select(
             "model", "row_id", "x", "y", "w", child_path.alias("path"),
-            F.col("used").bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), f)).alias("used"),
+            F.concat("used", F.array(f)).alias("used"),
             "preds")
         depth += 1
         if n_split == 0 or (max_levels is not None and depth > max_levels):
@@ -233,16 +233,11 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
     return TreeFit(nodes, preds, coding.features, coding.levels, coding.classes, specs)
 
 
-def _bit(mask: Column, i: Column) -> Column:
-    return F.call_function("shiftright", mask, i).bitwiseAND(F.lit(1).cast("long"))
-
-
 def _sample(used: Column, n_feat: int, k: Column, seed: Column) -> Column:
     """The ``k`` unused features with the lowest seeded hash of (seed, model,
     node, feature): a fresh uniform sample per node that every row of the node
     agrees on (all unused features when ``k`` or fewer remain)."""
-    unused = F.filter(F.sequence(F.lit(0), F.lit(n_feat - 1)),
-                      lambda g: _bit(used, g) == 0)
+    unused = F.array_except(F.sequence(F.lit(0), F.lit(n_feat - 1)), used)
     keyed = F.transform(unused, lambda g: F.struct(
         F.xxhash64(seed, F.col("model"), F.col("path"), g).alias("h"), g.alias("g")))
     return F.transform(F.slice(F.array_sort(keyed), 1, k), lambda s: s["g"])
@@ -295,6 +290,16 @@ def node_table(fit: TreeFit, rows: DataFrame | None = None) -> DataFrame:
     return nodes
 
 
+def cut_nodes(nodes: DataFrame, depth: int) -> DataFrame:
+    """A node table cut at ``depth``: the splits there become leaves."""
+    cut = (F.col("depth") == depth) & F.col("split_feature").isNotNull()
+    return nodes.where(F.col("depth") <= depth).select(
+        "model", "path", "depth", F.when(~cut, F.col("split_feature")).alias("split_feature"), "n", "prediction",
+        F.when(~cut, F.col("gain")).alias("gain"),
+        F.when(cut, F.lit("max_depth")).otherwise(F.col("leaf_reason")).alias("leaf_reason"),
+        F.when(~cut, F.col("split_f")).alias("split_f"), "majority")
+
+
 def class_weights(fit: TreeFit) -> DataFrame:
     """Per model, node and class with non-zero weight: weight and share."""
     classes = F.array(*[F.lit(c) for c in fit.class_names])

@@ -16,7 +16,7 @@ from tablearn.operators import profile
 from tablearn.operators import trees as tr
 from tablearn.operators.sampling import stratified_folds
 from tablearn.plans.tree_plans import sweep_errors
-from tablearn.session import work_path
+from tablearn.session import source_path
 from tablearn.sources.store import save_table, write_report
 from tablearn.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     the shared folder."""
     _, _, rows, fit = _full_tree(spark, data_dir, tr.TreeSpec("entropy"))
     out = _node_output(fit, rows)
-    return save_table(out, work_path(spark, "models", "car_entropy_tree"))
+    return save_table(out, source_path(spark, data_dir, "models", "car_entropy_tree"))
 
 
 def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def car_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = sweep_errors(fit, truth, list(range(1, 7)))
     out = errors.select(F.element_at(F.array(*[F.lit(c) for c in tr.CRITERIA]), F.col("model") + 1).alias("criterion"),
                         F.col("depth").cast("int"), "train_error", "test_error")
-    return save_table(out, work_path(spark, "reports", "car_tree_sweep"))
+    return save_table(out, source_path(spark, data_dir, "reports", "car_tree_sweep"))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = per_fold.groupBy("criterion_i", "depth").agg(
         F.avg("err").alias("mean_error"), F.stddev_pop("err").alias("std_error"))
     rows_grid = grid.collect()
-    best = min(rows_grid, key=lambda r: (r["mean_error"], r["criterion_i"], r["depth"]))
+    least = min(r["mean_error"] for r in rows_grid)
+    best = min((r for r in rows_grid if r["mean_error"] <= least + tr.TIE_TOLERANCE),
+               key=lambda r: (r["criterion_i"], r["depth"]))
     refit_model = n_folds * n_crit + best["criterion_i"]
     test_err = long.where((F.col("model") == refit_model) & (F.col("split") == "test")
                           & (F.col("depth") == best["depth"])).agg(F.avg("miss")).first()[0]
@@ -165,9 +167,9 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     is_best = (F.col("criterion_i") == best["criterion_i"]) & (F.col("depth") == best["depth"])
     out = grid.select(crit.alias("criterion"), F.col("depth").cast("int"), "mean_error", "std_error",
                       is_best.alias("best"), F.when(is_best, F.lit(test_err)).cast("double").alias("test_error"))
-    write_report(out, work_path(spark, "trials", "car_grid_search"))
-    refit_nodes = tr.node_table(fit).where(F.col("model") == refit_model).where(F.col("depth") <= best["depth"])
-    save_table(refit_nodes.drop("split_f", "majority"), work_path(spark, "models", "car_grid_search_best"))
+    write_report(out, source_path(spark, data_dir, "trials", "car_grid_search"))
+    refit_nodes = tr.cut_nodes(tr.node_table(fit).where(F.col("model") == refit_model), best["depth"])
+    save_table(refit_nodes.drop("split_f", "majority"), source_path(spark, data_dir, "models", "car_grid_search_best"))
     return out
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablearn.operators import features as fe
 from tablearn.operators import linear as li
-from tablearn.session import work_path
+from tablearn.session import source_path
 from tablearn.sources.store import save_table
 from tablearn.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact least-squares weights on the raw inputs, intercept first."""
     w = li.centred_solve(_split(complete_mixes(spark, data_dir), "train"), INPUTS, TARGET)
     out = spark.createDataFrame([(t, float(v)) for t, v in zip(TERMS, w)], "term string, weight double")
-    return save_table(out, work_path(spark, "models", "concrete_least_squares"))
+    return save_table(out, source_path(spark, data_dir, "models", "concrete_least_squares"))
 
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def concrete_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = spark.createDataFrame(rows, "method string, rate double, steps int, train_cost double, "
                                       "test_cost double, weights array<double>")
-    return save_table(out, work_path(spark, "reports", "concrete_regression"))
+    return save_table(out, source_path(spark, data_dir, "reports", "concrete_regression"))
 
 
 def sharded_sgd(spark: SparkSession, data_dir: str, epochs: int = 20, shards: int = 8) -> DataFrame:

@@ -54,7 +54,7 @@ _SCORED = (
     "sl AS (SELECT s.*, l.income_over_50k AS label FROM scores s JOIN labelled l USING (person_id))\n")
 
 ERROR_RATE_SQL = with_clean(_SCORED + "SELECT model_tag, avg(CASE WHEN predicted <> label THEN 1.0 ELSE 0.0 END) "
-                            "AS error, count(*) AS n FROM sl GROUP BY 1")
+                            "AS error, count(*) AS n FROM sl WHERE predicted IS NOT NULL GROUP BY 1")
 
 CONFUSION_MATRIX_SQL = with_clean(
     _SCORED + "SELECT t.model_tag, a.a::INTEGER AS actual, p.p::INTEGER AS predicted, count(sl.label) AS n "

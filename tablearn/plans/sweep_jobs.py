@@ -16,7 +16,7 @@ from tablearn.plans import car_jobs
 from tablearn.plans.bank_jobs import FEATURES as BANK_FEATURES
 from tablearn.plans.bank_jobs import leveled_bank
 from tablearn.plans.tree_plans import sweep_errors
-from tablearn.session import work_path
+from tablearn.session import source_path
 from tablearn.sources.store import save_table
 
 BANK_VARIANTS = ("kept", "imputed")
@@ -45,7 +45,7 @@ def bank_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     crit = F.element_at(F.array(*[F.lit(c) for c in tr.CRITERIA]), F.col("model") % n_crit + 1)
     out = errors.select(variant.alias("variant"), crit.alias("criterion"), F.col("depth").cast("int"),
                         "train_error", "test_error")
-    return save_table(out, work_path(spark, "reports", "bank_tree_sweep"))
+    return save_table(out, source_path(spark, data_dir, "reports", "bank_tree_sweep"))
 
 
 def stack_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ batches in any order, or the same batch twice, yields the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablearn.session import work_path
@@ -60,24 +60,39 @@ def merged_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_table(spark, data_dir, "trial_log"))
 
 
+# Text without a number outside quotes, then a number.
+UP_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def whole_object(text: Column) -> Column:
+    """The JSON object that ``text`` is, as a variant; NULL for anything else.
+    The parser stops after the first value, so text behind it only fails inside
+    brackets of both kinds."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"o":'), text, F.lit("}")))
+    parsed = F.try_parse_json(text)
+    return F.when(in_array.isNotNull() & in_object.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+
+
 def params_long(trials: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(params, quarantine)``: one row per trial and top-level JSON key with the
-    value as text and its kind; malformed settings go to quarantine."""
+    value as text and its kind; malformed settings go to quarantine.  Numbers keep
+    their text: they are put in quotes before the values are read as strings."""
     one = trials.where(F.col("fold").isNull() | (F.col("fold") == 0)).select(
         "study", "trial_number", "params_json").dropDuplicates(["study", "trial_number"])
-    parsed = one.withColumn("_m", F.from_json("params_json", "map<string,string>", {"mode": "PERMISSIVE"}))
-    is_object = F.trim(F.col("params_json")).startswith("{")
-    bad = parsed.where(F.col("_m").isNull() | ~is_object)
-    good = parsed.where(F.col("_m").isNotNull() & is_object)
-    kv = good.select("study", "trial_number", F.explode("_m").alias("param", "raw"))
-    raw = F.col("raw")
-    kind = (F.when(raw.isNull(), F.lit("string"))
-            .when(raw.isin("true", "false"), F.lit("bool"))
-            .when(raw.rlike(r"^-?[0-9]+$"), F.lit("int"))
-            .when(raw.rlike(r"^-?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$"), F.lit("float"))
-            .otherwise(F.lit("string")))
-    out = kv.select("study", "trial_number", "param", F.coalesce(raw, F.lit("null")).alias("value"), kind.alias("kind"))
-    quarantine = bad.select("study", "trial_number", "params_json", F.lit("malformed_params").alias("reason"))
+    parsed = one.withColumn("_object", whole_object(F.col("params_json")))
+    texts = F.from_json(F.regexp_replace("params_json", UP_TO_NUMBER, '$1"$2"'), "map<string,string>")
+    pairs = parsed.where(F.col("_object").isNotNull()).select(
+        "study", "trial_number", texts.alias("texts"),
+        F.explode(F.col("_object").cast("map<string,variant>")).alias("param", "json"))
+    schema = F.schema_of_variant("json")
+    kind = (F.when(schema == "BIGINT", "int").when(schema == "BOOLEAN", "bool")
+            .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), "float").otherwise("string"))
+    nested = schema.startswith("OBJECT") | schema.startswith("ARRAY")
+    value = F.when(nested, F.to_json("json")).otherwise(F.coalesce(F.element_at("texts", F.col("param")), F.lit("null")))
+    out = pairs.select("study", "trial_number", "param", value.alias("value"), kind.alias("kind"))
+    quarantine = parsed.where(F.col("_object").isNull()).select(
+        "study", "trial_number", "params_json", F.lit("malformed_params").alias("reason"))
     return out, quarantine
 
 

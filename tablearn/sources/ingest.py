@@ -21,8 +21,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablearn.functions.frames import bounded_broadcast
-from tablearn.session import work_path
+from tablearn.session import cut_lineage, work_path
 from tablearn.sources.tables import read_table
 
 INCOME_CATEGORIES = ["workclass", "education", "marital_status", "occupation", "relationship",
@@ -42,11 +41,6 @@ BANK_COLUMNS = ["call_id", "client_id", "split", "age", "job", "marital", "educa
                 "balance", "housing", "loan", "contact", "day", "month", "duration", "campaign",
                 "pdays", "previous", "poutcome", "label", "logged_at"]
 
-# Canonical-spelling tables larger than this are joined by shuffle, not broadcast.
-MAX_BROADCAST_LEVELS = 200_000
-# Spelling tables up to this size are applied as literal maps.
-MAX_LITERAL_LEVELS = 5_000
-
 
 def strip_text(c: Column) -> Column:
     """Remove white space at both ends (spaces, tabs, line breaks)."""
@@ -95,25 +89,9 @@ def canonical_spellings(records: DataFrame, levels: DataFrame, columns: list[str
 def apply_spellings(df: DataFrame, spellings: DataFrame, columns: list[str]) -> DataFrame:
     """Replace each listed column by its canonical spelling.
 
-    A small spelling table (the usual case: one row per level) becomes one
-    literal map per column, so the lookup is a projection with no join; a
-    large one is joined, broadcast only under a counted bound.
+    ``spellings`` is a written table, so Spark knows its size and broadcasts
+    it only while it is small.
     """
-    spellings = spellings.persist()
-    n = spellings.count()
-    if n <= MAX_LITERAL_LEVELS:
-        by_feature: dict[str, list] = {c: [] for c in columns}
-        for row in spellings.collect():
-            if row["feature"] in by_feature:
-                by_feature[row["feature"]] += [F.lit(row["key"]), F.lit(row["canonical"])]
-        spellings.unpersist()
-        out = df
-        for c in columns:
-            pairs = by_feature[c]
-            mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-            out = out.withColumn(c, F.element_at(mapping, F.lower(F.col(c))))
-        return out
-    spellings = bounded_broadcast(spellings, MAX_BROADCAST_LEVELS)
     out = df
     for c in columns:
         lookup = spellings.where(F.col("feature") == c).select(
@@ -130,11 +108,11 @@ def clean_income(raw: DataFrame, levels: DataFrame) -> tuple[DataFrame, DataFram
     for c in INCOME_CATEGORIES:
         stripped = strip_text(F.col(c))
         trimmed = trimmed.withColumn(c, F.when(stripped == MISSING_SENTINEL, None).otherwise(stripped))
-    checked = trimmed.withColumn("_reason", income_checks(trimmed))
+    checked = cut_lineage(trimmed.withColumn("_reason", income_checks(trimmed)))
     good = checked.where(F.col("_reason").isNull()).drop("_reason")
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         "person_id", F.col("_reason").alias("reason"))
-    spellings = canonical_spellings(good, levels, INCOME_CATEGORIES)
+    spellings = cut_lineage(canonical_spellings(good, levels, INCOME_CATEGORIES))
     clean = apply_spellings(good, spellings, INCOME_CATEGORIES).select(*INCOME_COLUMNS)
     return clean, quarantine
 

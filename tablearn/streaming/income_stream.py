@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.session import source_path
-from tablearn.sources.ingest import (INCOME_CATEGORIES, INCOME_COLUMNS, MISSING_SENTINEL, income_checks,
-                                     strip_text)
+from tablearn.sources.ingest import (INCOME_CATEGORIES, INCOME_COLUMNS, MISSING_SENTINEL, apply_spellings,
+                                     income_checks, strip_text)
 from tablearn.sources.store import read_if_present
 from tablearn.sources.tables import read_table
 
@@ -37,9 +37,10 @@ def _declared(levels: DataFrame) -> DataFrame:
 
 def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, levels: DataFrame, out_dir: str) -> None:
     """Clean one micro-batch of first-seen records and write its three parts
-    (clean rows, quarantine, new spellings) under ``batch=<batch_id>``."""
-    arrived = batch.withColumn("_seq", F.monotonically_increasing_id())
-    trimmed = arrived
+    (clean rows, quarantine, new spellings) under ``batch=<batch_id>``.
+    ``_seq`` orders the records as they arrived.  Only spellings of earlier
+    batches count as known, so a batch that runs again finds what it found first."""
+    trimmed = batch
     for c in INCOME_CATEGORIES:
         stripped = strip_text(F.col(c))
         trimmed = trimmed.withColumn(c, F.when(stripped == MISSING_SENTINEL, None).otherwise(stripped))
@@ -50,9 +51,6 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, levels: Da
             "person_id", F.col("_reason").alias("reason"))
 
         known = read_if_present(spark, f"{out_dir}/spellings")
-        known = known.select("feature", "key", "canonical") if known is not None else None
-        if known is not None:
-            known = known.where(F.col("batch") != batch_id) if "batch" in known.columns else known
         cells = good.select("_seq", F.inline(F.array(*[
             F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in INCOME_CATEGORIES])))
         first_seen = (cells.where(F.col("value").isNotNull())
@@ -61,17 +59,11 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, levels: Da
         fresh = first_seen.join(_declared(levels), ["feature", "key"], "left").select(
             "feature", "key", F.coalesce("canonical", "first").alias("canonical"))
         if known is not None:
-            fresh = fresh.join(known.select("feature", "key"), ["feature", "key"], "left_anti")
+            earlier = known.where(F.col("batch") < batch_id).select("feature", "key")
+            fresh = fresh.join(earlier, ["feature", "key"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{out_dir}/spellings/batch={batch_id}")
         spellings = spark.read.parquet(f"{out_dir}/spellings").select("feature", "key", "canonical")
-        lookup = {}
-        for r in spellings.collect():
-            lookup.setdefault(r["feature"], []).extend([F.lit(r["key"]), F.lit(r["canonical"])])
-        clean = good
-        for c in INCOME_CATEGORIES:
-            pairs = lookup.get(c)
-            mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-            clean = clean.withColumn(c, F.element_at(mapping, F.lower(F.col(c))))
+        clean = apply_spellings(good, spellings, INCOME_CATEGORIES)
         clean.select(*INCOME_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/clean/batch={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
     finally:
@@ -84,8 +76,9 @@ def start_income_stream(spark: SparkSession, source_glob: str, levels: DataFrame
     Returns the running ``StreamingQuery``."""
     schema = spark.read.parquet(source_glob).schema
     levels = levels.select("feature", "level").persist()
+    arrival = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_glob).dropDuplicates(["person_id"]))
+              .parquet(source_glob).select("*", arrival.alias("_seq")).dropDuplicates(["person_id"]))
     writer = (stream.writeStream.foreachBatch(lambda df, bid: clean_batch(spark, df, bid, levels, out_dir))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

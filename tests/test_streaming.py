@@ -40,3 +40,38 @@ def test_stream_matches_batch_and_survives_restart(spark, small_dir):
     assert _rows(after) == _rows(expected)
     streamed_q = spark.read.parquet(f"{out_dir}/quarantine")
     assert sorted(tuple(r) for r in streamed_q.collect()) == sorted(tuple(r) for r in quarantine.collect())
+
+
+def _sink(spark, out_dir):
+    return {part: sorted(map(str, spark.read.parquet(f"{out_dir}/{part}").collect()))
+            for part in ("clean", "quarantine", "spellings")}
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, small_dir):
+    raw = read_table(spark, small_dir, "income_rows")
+    levels = read_table(spark, small_dir, "level_orders")
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    out_dir = f"{work}/sink"
+    half = F.pmod(F.xxhash64("person_id"), F.lit(2))
+    for batch in (0, 1):
+        raw.where(half == batch).coalesce(1).write.parquet(f"{work}/incoming/part{batch}")
+        start_income_stream(spark, f"{work}/incoming/part*/*.parquet", levels, out_dir).awaitTermination()
+        before = _sink(spark, out_dir)
+        # As if the job had stopped between writing the batch and noting it as done.
+        for name in (str(batch), f".{batch}.crc"):
+            if os.path.exists(f"{out_dir}/checkpoint/commits/{name}"):
+                os.remove(f"{out_dir}/checkpoint/commits/{name}")
+        start_income_stream(spark, f"{work}/incoming/part*/*.parquet", levels, out_dir).awaitTermination()
+        assert _sink(spark, out_dir) == before
+
+
+def test_the_spelling_that_came_first_stays(spark, small_dir):
+    levels = read_table(spark, small_dir, "level_orders")
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    one = read_table(spark, small_dir, "income_rows").where("split = 'train' and income_over_50k = 1").limit(1)
+    # Country names made up for the test.
+    spelled = F.when(F.col("id") == 0, "Xland").when(F.col("id") % 2 == 0, "XLAND").otherwise("xland")
+    many = spark.range(0, 200, 1, 1).crossJoin(F.broadcast(one)).withColumn("person_id", F.col("id")).withColumn("native_country", spelled)
+    many.drop("id").coalesce(1).write.parquet(f"{work}/incoming")
+    start_income_stream(spark, f"{work}/incoming/*.parquet", levels, f"{work}/sink").awaitTermination()
+    assert [r[0] for r in spark.read.parquet(f"{work}/sink/clean").select("native_country").distinct().collect()] == ["Xland"]
