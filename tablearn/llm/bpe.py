@@ -31,7 +31,7 @@ from tablearn.llm.frames import documents, map_texts
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 KEPT_PIECE = 64         # longest piece whose ids are remembered
-KEPT_PIECES = 2_000_000
+KEPT_PIECES = 600_000
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
