@@ -1,16 +1,15 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
-The tree's states are word sequences, up to ``DEPTH`` long, that make up at least
-``LEAST_SHARE`` of the training tokens.  That share bounds the size of the model
-whatever the corpus: at most ``1 / LEAST_SHARE`` sequences of each length.  A
+The tree's states are all word sequences, up to ``DEPTH`` long, that occur at least
+``LEAST_COUNT`` times in the training texts, so the model grows with the corpus.  A
 state is kept if its next words diverge enough from those of its own longest
 suffix.  It discounts the counts of next words it has seen often, and leaves the
 rest to that suffix, down to the smoothed frequencies of single words.
 
-Sequences are counted length by length over all training texts, and only those
-whose parts are frequent can be.  Frequent words are scored from the broadcast
-tree.  The many rare ones join the table of all word counts, where none of them
-is frequent enough to crowd one task.
+A text's score is a sum over the sequences in it: each adds what it changes
+against its suffix.  These terms are a written table with a row for each sequence.
+The most frequent rows, which would crowd one task of a join, are broadcast and
+added where the text is read.  All others are joined.
 """
 
 from __future__ import annotations
@@ -24,170 +23,156 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.llm.frames import documents, is_remainder, packed
-from tablearn.llm.words import END, split_words, word_counts
+from tablearn.llm.words import split_words
 from tablearn.session import cut_lineage
 
 DEPTH = 3
-LEAST_SHARE = 5e-7
 LEAST_COUNT = 4
 LEAST_GAIN = 2.0  # nats that a state must save for each next word it keeps
 DISCOUNT = 0.5
+BROADCAST_SHARE = 5e-7  # of the training tokens; rarer sequences are joined
+TURN = 21  # bits by which a sequence's key is turned for each word added
 
 
-@dataclass
-class Level:
-    """Frequent sequences of one length, sorted by ``keys``."""
+def turned(key: Column, bits: int) -> Column:
+    """``key`` rotated left."""
+    bits %= 64
+    return F.shiftleft(key, bits).bitwiseOR(F.shiftrightunsigned(key, 64 - bits)) if bits else key
 
-    keys: np.ndarray
-    counts: np.ndarray
-    suffix: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))  # in the level above
-    log_p: np.ndarray = field(default_factory=lambda: np.zeros(0))            # of the last word after the others
-    back_off: np.ndarray = field(default_factory=lambda: np.zeros(0))         # for next words not kept after this sequence
 
+def sequences(texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Tokens of each text and, for each length from one word on, every sequence's text, key and last word.
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions in sorted ``keys``, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    A key is the key of all words but the last, turned, with the last word's hash
+    combined by exclusive or."""
+    index, hashes, stops = split_words(texts)
+    words, n = hashes[index], np.diff(np.append(0, stops))
+    owner = np.repeat(np.arange(len(n)), n)
+    place = np.arange(len(words)) - np.repeat(stops - n, n)
+
+    def each() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        keys = words
+        for length in range(DEPTH + 1):
+            if length:
+                before = np.append(0, keys[:-1])[:len(keys)].astype(np.int64).view(np.uint64)
+                keys = (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)).view(np.int64) ^ words
+            whole = place >= length
+            yield owner[whole], keys[whole], words[whole]
+
+    return n, each()
 
 
 @dataclass
 class SuffixTree:
-    tokens: int = 0    # in training texts
-    distinct: int = 0
-    levels: list[Level] = field(default_factory=list)
-
-    def log_word(self, count):
-        return np.log10((count + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-    def locate(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """``index, hashes, stops`` of the words, and for each level the sequence that ends at each word, or -1."""
-        index, hashes, stops = split_words(texts)
-        last = find(self.levels[0].keys, hashes)[index]
-        ends, first = [last], np.zeros(len(index), bool)
-        first[np.append(0, stops[:-1])[:len(stops)]] = True
-        for level in self.levels[1:]:
-            ends.append(self.extend(ends, last, first, level))
-        return index, hashes, stops, ends
-
-    def candidates(self, ends: list[np.ndarray], last: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a sequence one word longer may end, as both of its parts are frequent, and its key."""
-        before = np.append(-1, ends[-1][:-1])
-        at = np.flatnonzero((before >= 0) & (ends[-1] >= 0) & ~first)
-        return at, before[at] * len(self.levels[0].keys) + last[at]
-
-    def extend(self, ends: list[np.ndarray], last: np.ndarray, first: np.ndarray, level: Level) -> np.ndarray:
-        at, keys = self.candidates(ends, last, first)
-        out = np.full(len(last), -1)
-        out[at] = find(level.keys, keys)
-        return out
-
-    def fit_states(self) -> None:
-        """Probabilities of all sequences from their counts; states that fail the divergence test follow their suffix."""
-        words = self.levels[0]
-        words.log_p = self.log_word(words.counts)
-        for k, level in enumerate(self.levels[1:], 1):
-            above = self.levels[k - 1]
-            state, word = level.keys // len(words.keys), level.keys % len(words.keys)
-            level.suffix = word if k == 1 else find(above.keys, above.suffix[state] * len(words.keys) + word)
-            own = (level.counts - DISCOUNT) / above.counts[state]
-            shorter = 10 ** above.log_p[level.suffix]
-            total = lambda x: np.bincount(state, x, minlength=len(above.keys))
-            rest, rest_shorter = np.maximum(1 - total(own), 1e-12), np.maximum(1 - total(shorter), 1e-12)
-            gain = above.counts * (total(own * np.log(own / shorter)) + rest * np.log(rest / rest_shorter))
-            kept = gain > LEAST_GAIN * np.maximum(total(np.ones(len(state))), 1)
-            above.back_off = np.where(kept, np.log10(rest / rest_shorter), 0.0)
-            level.log_p = np.log10(np.where(kept[state], own, shorter))
-        self.levels[-1].back_off = np.zeros(len(self.levels[-1].keys))
-
-    def score(self, texts: pa.Array) -> list:
-        """For each text: tokens, frequent ones, their base and model scores without rare words, and the rare words."""
-        index, hashes, stops, ends = self.locate(texts)
-        word = ends[0]
-        common = word >= 0
-        base = np.where(common, self.levels[0].log_p[word] if len(self.levels[0].keys) else 0.0, 0.0)
-        score = base.copy()
-        for k, level in enumerate(self.levels[1:], 1):
-            state = np.append(-1, ends[k - 1][:-1])
-            state[np.append(0, stops[:-1])[:len(stops)]] = -1
-            known = ends[k] >= 0
-            fallen = (state >= 0) & ~known
-            score[fallen] += self.levels[k - 1].back_off[state[fallen]]
-            score[known] = level.log_p[ends[k][known]]
-        starts = np.append(0, stops[:-1])[:len(stops)]
-        per = lambda x: np.diff(np.append(0, np.cumsum(x))[np.append(0, stops)])
-        rare = np.append(0, np.cumsum(~common))[np.append(0, stops)].astype(np.int32)
-        return [stops - starts, per(common), per(base), per(score),
-                pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[index[~common]]))]
+    tokens: int    # in training texts
+    distinct: int
+    terms: DataFrame  # key, n, known, base, model: what each occurrence of a sequence adds to a text's sums
+    levels: list[DataFrame] = field(default_factory=list)  # key, first, n, log_p; from two words on also state, suffix
+    back_offs: list[DataFrame] = field(default_factory=list)  # state, back_off: log10 factor for next words not kept
+
+
+def count_sequences(texts: DataFrame) -> DataFrame:
+    """``length, key, word, n``: every word, and every longer sequence that occurs often enough, with its last word."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, (_, keys, words) in enumerate(sequences(batch.column(0))[1], 1):
+                found, at, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.record_batch([np.full(len(found), length, np.int32), found, words[at], n], ["length", "key", "word", "n"])
+
+    made = texts.select("text").mapInArrow(run, "length int, key long, word long, n long")
+    return made.groupBy("length", "key", "word").agg(F.sum("n").alias("n")).where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT))
 
 
 def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree for all of ``texts`` and the table ``word, n`` of every word's count."""
-    spark = texts.sparkSession
-    counts = cut_lineage(word_counts(texts))
+    found = cut_lineage(count_sequences(texts))
+    counts = found.where("length = 1").select("word", "n")
     size = counts.agg(F.sum("n"), F.count("*")).first()
-    tree = SuffixTree(size[0] or 0, size[1])
-    least = max(LEAST_COUNT, LEAST_SHARE * tree.tokens)
-
-    def frequent(table: DataFrame) -> Level:  # at most 1 / LEAST_SHARE rows
-        rows = table.where(F.col("n") >= least).toArrow()
-        key, n = (np.asarray(rows.column(i)) for i in (0, 1))
-        order = np.argsort(key)
-        return Level(key[order], n[order])
-
-    tree.levels.append(frequent(counts))
-    for _ in range(DEPTH):
-        shared = spark.sparkContext.broadcast(tree)
-
-        def longer(batches: Iterable[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            tree = shared.value
-            for batch in batches:
-                index, hashes, stops, ends = tree.locate(batch.column(0))
-                first = np.zeros(len(index), bool)
-                first[np.append(0, stops[:-1])[:len(stops)]] = True
-                keys, n = np.unique(tree.candidates(ends, ends[0], first)[1], return_counts=True)
-                yield pa.record_batch([keys, n], ["key", "n"])
-
-        grams = texts.select("text").mapInArrow(longer, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        tree.levels.append(frequent(grams))
-    tree.fit_states()
-    return tree, counts
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
+    tokens, distinct = size[0] or 0, size[1]
+    log_word = lambda n: F.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
+    above = counts.select(F.col("word").alias("key"), F.col("word").alias("first"), "n", log_word(F.col("n")).alias("log_p"))
+    gained = F.col("log_p") - log_word(F.lit(0))
+    terms = above.select("key", "n", F.lit(1).alias("known"), gained.alias("base"), gained.alias("model"))
+    levels, back_offs = [above], []
+    term = lambda n, model: (n.alias("n"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), model.alias("model"))
+    for length in range(2, DEPTH + 2):
+        grams = found.where(F.col("length") == length).select("key", "n", turned(F.col("key").bitwiseXOR(F.col("word")), -TURN).alias("state"))
+        grams = grams.join(above.select(F.col("key").alias("state"), "first", F.col("n").alias("state_n")), "state")
+        grams = grams.withColumn("suffix", F.col("key").bitwiseXOR(turned(F.col("first"), TURN * (length - 1))))
+        grams = cut_lineage(grams.join(above.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_shorter")), "suffix")
+                            .withColumn("own", (F.col("n") - DISCOUNT) / F.col("state_n")))
+        shorter = F.pow(F.lit(10.0), "log_shorter")
+        rest = lambda p: F.greatest(1 - F.sum(p), F.lit(1e-12))
+        states = grams.groupBy("state").agg(
+            F.first("state_n").alias("state_n"), F.count("*").alias("kinds"), rest(F.col("own")).alias("rest"), rest(shorter).alias("rest_shorter"),
+            F.sum(F.col("own") * F.log(F.col("own") / shorter)).alias("saved"))
+        gain = F.col("state_n") * (F.col("saved") + F.col("rest") * F.log(F.col("rest") / F.col("rest_shorter")))
+        kept = cut_lineage(states.where(gain > LEAST_GAIN * F.col("kinds"))
+                           .select("state", F.log10(F.col("rest") / F.col("rest_shorter")).alias("back_off")))
+        above = cut_lineage(grams.join(kept, "state", "left").select(
+            "key", "first", "n", "state", "suffix", "log_shorter", "back_off",
+            F.when(F.col("back_off").isNull(), F.col("log_shorter")).otherwise(F.log10("own")).alias("log_p")))
+        changed = above.where("back_off is not null")
+        terms = terms.union(changed.select("key", *term(F.col("n"), F.col("log_p") - F.col("log_shorter") - F.col("back_off"))))
+        terms = terms.union(kept.select("state", *term(F.lit(0), F.col("back_off"))))
+        levels.append(above)
+        back_offs.append(kept)
+    terms = cut_lineage(terms.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "model")]))
+    return SuffixTree(tokens, distinct, terms, levels, back_offs), counts
+
+
+def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Positions in sorted ``keys``, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, carry: Sequence[str] | None = None) -> DataFrame:
     """``doc, n_tokens, n_known, base_score, score`` of each whole text, in log10.
 
     NULL and empty texts hold the end token alone.  A word never seen in training
     gets the share that smoothing leaves for one unknown word."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    least = max(LEAST_COUNT, BROADCAST_SHARE * tree.tokens)
+    usual = tree.terms.where(F.col("n") >= least).drop("n").sort("key").toArrow()  # at most 1 / BROADCAST_SHARE rows a length
+    shared = docs.sparkSession.sparkContext.broadcast([usual.column(i).to_numpy() for i in range(4)])
     frame = docs.select(packed(docs, carry), docs["text"].alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual, *values = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                yield pa.record_batch([part.column(0), *shared.value.score(part.column(1))],
-                                      ["doc", "n_tokens", "common", "base", "model", "rare"])
+                n, found = sequences(part.column(1))
+                sums, others = [np.zeros(len(n)) for _ in values], []
+                for owner, keys, _ in found:
+                    at = find(usual, keys)
+                    there = at >= 0
+                    for total, value in zip(sums, values):
+                        total += np.bincount(owner[there], value[at[there]], minlength=len(n))
+                    others.append((owner[~there], keys[~there]))
+                owner, keys = map(np.concatenate, zip(*others))
+                stops = np.append(0, np.cumsum(np.bincount(owner, minlength=len(n)))).astype(np.int32)
+                rest = pa.ListArray.from_arrays(pa.array(stops), pa.array(keys[np.argsort(owner, kind="stable")]))
+                yield pa.record_batch([part.column(0), n, sums[0].astype(np.int64), *sums[1:], rest],
+                                      ["doc", "n_tokens", "known", "base", "model", "rest"])
 
     kind = frame.schema["doc"].dataType.simpleString()
-    scored = cut_lineage(frame.mapInArrow(run, f"doc {kind}, n_tokens long, common long, base double, model double, rare array<long>")
+    scored = cut_lineage(frame.mapInArrow(run, f"doc {kind}, n_tokens long, known long, base double, model double, rest array<long>")
                          .withColumn("row", F.monotonically_increasing_id()))
-    n = F.coalesce("n", F.lit(0))
-    log_word = F.log10((n + 0.5) / (tree.tokens + 0.5 * (tree.distinct + 1)))
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.sum(log_word).alias("log_rare"), F.count(F.when(n > 0, 1)).alias("known")))
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        "doc", "n_tokens", (F.col("common") + zero("known")).alias("n_known"),
-        (F.col("base") + zero("log_rare")).alias("base_score"), (F.col("model") + zero("log_rare")).alias("score"))
+    rest = (scored.select("row", F.explode("rest").alias("key")).join(tree.terms.where(F.col("n") < least), "key")
+            .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "model")]))
+    total = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
+    unknown = F.col("n_tokens") * F.log10(F.lit(0.5 / (tree.tokens + 0.5 * (tree.distinct + 1))))
+    return scored.join(rest, "row", "left").select("doc", "n_tokens", total("known").alias("n_known"),
+                                                   (total("base") + unknown).alias("base_score"), (total("model") + unknown).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, with a fifth of them held out of the model."""
     docs = documents(spark, data_dir)
-    tree, counts = fit_suffix_tree(docs.where(~is_remainder(docs["doc_id"], 5, 1)))
-    scored = score_texts(docs, tree, counts, carry=["doc_id"])
+    tree, _ = fit_suffix_tree(docs.where(~is_remainder(docs["doc_id"], 5, 1)))
+    scored = score_texts(docs, tree, carry=["doc_id"])
     return scored.select("doc.doc_id", is_remainder(F.col("doc.doc_id"), 5, 1).alias("held_out"), "n_tokens", "n_known",
                          F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -50,7 +50,7 @@ def test_scores(spark):
     known = Counter(w for t in train for w in plain(t))
     assert (tree.tokens, tree.distinct) == (sum(known.values()), len(known))
     docs = spark.createDataFrame([(i, t, 0.0) for i, t in enumerate(held)], schema)
-    got = {r["doc"]["doc_id"]: r for r in suffix_tree.score_texts(docs, tree, counts).collect()}
+    got = {r["doc"]["doc_id"]: r for r in suffix_tree.score_texts(docs, tree).collect()}
     total = tree.tokens + 0.5 * (tree.distinct + 1)
     for i, text in enumerate(held):
         tokens = plain(text)
@@ -63,17 +63,36 @@ def test_scores(spark):
 def test_next_words_sum_to_one(spark):
     train = texts(3, 800)
     tree, _ = suffix_tree.fit_suffix_tree(spark.createDataFrame([(t,) for t in train], "text string"))
-    for keys, level in zip(tree.levels, tree.levels[1:]):  # what a state keeps and what it leaves to its suffix
-        at = level.keys // len(tree.levels[0].keys)
-        kept = np.bincount(at, 10 ** level.log_p, minlength=len(keys.keys))
-        shorter = np.bincount(at, 10 ** keys.log_p[level.suffix], minlength=len(keys.keys))
-        assert kept + 10 ** keys.back_off * (1 - shorter) == pytest.approx(np.ones(len(keys.keys)))
+    assert tree.back_offs[0].count()
+    for above, level, back_offs in zip(tree.levels, tree.levels[1:], tree.back_offs):  # what a state keeps and what it leaves to its suffix
+        shorter = {r["key"]: 10 ** r["log_p"] for r in above.collect()}
+        back_off = {r["state"]: 10 ** r["back_off"] for r in back_offs.collect()}
+        kept, left = Counter(dict.fromkeys(shorter, 0.0)), Counter(dict.fromkeys(shorter, 1.0))
+        for r in level.collect():
+            kept[r["state"]] += 10 ** r["log_p"]
+            left[r["state"]] -= shorter[r["suffix"]]
+        assert kept.keys() == shorter.keys()
+        for state in shorter:
+            assert kept[state] + back_off.get(state, 1.0) * left[state] == pytest.approx(1)
+
+
+def test_sequences_count_alike_at_every_size(spark, monkeypatch):
+    """What occurs often enough stays in the tree however large the corpus, and scores alike whether broadcast or joined."""
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts(4, 800))], "doc_id long, text string")
+    score = lambda tree: {r["doc"]["doc_id"]: (r["n_known"], r["base_score"], r["score"]) for r in suffix_tree.score_texts(frame, tree).collect()}
+    few = score(suffix_tree.fit_suffix_tree(frame)[0])
+    monkeypatch.setattr(suffix_tree, "BROADCAST_SHARE", 0.01)  # as in a corpus of which 1% is a lot
+    tree, _ = suffix_tree.fit_suffix_tree(frame)
+    seen = Counter(tuple(w[i:i + k]) for t in texts(4, 800) for w in [plain(t)] for k in (2, 3, 4) for i in range(len(w) - k + 1))
+    assert [level.count() for level in tree.levels[1:]] == [sum(n >= suffix_tree.LEAST_COUNT for s, n in seen.items() if len(s) == k) for k in (2, 3, 4)]
+    many = score(tree)
+    assert all(many[i] == pytest.approx(few[i]) for i in few)
 
 
 def test_no_training_text(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     tree, counts = suffix_tree.fit_suffix_tree(none)
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
-    row = suffix_tree.score_texts(docs, tree, counts).first()
+    row = suffix_tree.score_texts(docs, tree).first()
     assert (row["n_tokens"], row["n_known"], row["score"]) == (3, 0, 0.0)
-    assert suffix_tree.score_texts(none, tree, counts).count() == 0
+    assert suffix_tree.score_texts(none, tree).count() == 0
