@@ -7,21 +7,25 @@ and an unknown token with a digit or an at sign as far as trusted words stand
 beside it.  The two scores feed each other over the graph of words and tokens for
 a few rounds, and tokens next to highly trusted words become finds of their own.
 
-Only the short list of mentions is shuffled, never texts.
+A neighbouring word may be attached, like ``mailto:`` or a comma.  All words are cut
+in the same way, so that trust is a true share of a context's occurrences.
+
+Only the short list of mentions and the counts of words are shuffled, never texts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.llm.frames import documents, map_texts
-from tablearn.llm.words import word_counts, word_hash
+from tablearn.llm.words import word_hash
 from tablearn.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -37,10 +41,12 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
-MENTIONS = "array<struct<kind:int,start:int,end:int,token:string,before:long,after:long>>"
+MENTIONS = "array<struct<kind:int,start:int,end:int,token:string,before:long,after:long,cut_before:int,cut_after:int>>"
 MENTIONS_ARROW = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "token": pa.string(),
-                                     "before": pa.int64(), "after": pa.int64()}))
+                                     "before": pa.int64(), "after": pa.int64(), "cut_before": pa.int32(), "cut_after": pa.int32()}))
 SPACE = "\t\n\x0b\x0c\r "
+LABEL = re.compile(r"[A-Za-z]+[:=](?=.)")
+CUT = r"""^[(<"'\[]|[.,;:!?)>"'\]]$|[:=]"""  # words that core() may shorten
 
 
 def luhn(digits: str) -> bool:
@@ -83,6 +89,13 @@ def _word(text: str, last: bool) -> int | None:
     return word_hash(words[-1 if last else 0])
 
 
+def core(token: str) -> tuple[int, int]:
+    """Where a token starts and ends without punctuation around it and a label like ``tel:`` before it."""
+    start, end = len(token) - len(token.lstrip("(<\"'[")), len(token.rstrip(".,;:!?)>\"']"))
+    label = LABEL.match(token, start, end)
+    return label.end() if label else start, end
+
+
 def mentions(text: str) -> list[dict]:
     """Kind, place, text and neighbouring words of known spans and, with kind -1, of other tokens with a digit or an at sign."""
     if not HINT.search(text):
@@ -102,11 +115,41 @@ def mentions(text: str) -> list[dict]:
         while k < len(taken) and taken[k][1] <= start:
             k += 1
         if (k == len(taken) or taken[k][0] >= end) and end - start <= NEAR:
-            token = text[start:end]
-            found.append((-1, start + len(token) - len(token.lstrip("(<\"'[")), end - len(token) + len(token.rstrip(".,;:!?)>\"']"))))
-    names = ("kind", "start", "end", "token", "before", "after")
-    return [dict(zip(names, (kind, start, end, text[start:end].lower()[:NEAR], _word(text[max(0, start - NEAR):start], True),
-                             _word(text[end:end + NEAR], False)))) for kind, start, end in found if start < end]
+            first, last = core(text[start:end])
+            found.append((-1, start + first, start + last))
+    names = ("kind", "start", "end", "token", "before", "after", "cut_before", "cut_after")
+    starts, ends, out = {0}, {len(text)}, []
+    for kind, start, end in found:
+        if start < end:  # an attached context counts once, also if mentions of two kinds share it
+            cut = start not in starts and text[start - 1] not in SPACE, end not in ends and text[end] not in SPACE
+            starts.add(start)
+            ends.add(end)
+            out.append(dict(zip(names, (kind, start, end, text[start:end].lower()[:NEAR], _word(text[max(0, start - NEAR):start], True),
+                                        _word(text[end:end + NEAR], False), *map(int, cut)))))
+    return out
+
+
+def context_counts(docs: DataFrame) -> DataFrame:
+    """``word, n, n_before, n_after``: occurrences as a whole word, and attached before or after words that are no mentions."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.ascii_lower(pc.fill_null(batch.column(0).cast(pa.large_string()), ""))
+            words, n = pc.value_counts(pc.ascii_split_whitespace(texts).flatten()).flatten()
+            yield pa.record_batch([pa.array(map(word_hash, words.to_pylist()), pa.int64()), n, *[pa.array([0] * len(n), pa.int64())] * 2],
+                                  ["word", "n", "n_before", "n_after"])
+            plain = pc.and_(pc.match_substring_regex(words, CUT), pc.invert(pc.match_substring_regex(words, HINT.pattern)))
+            before, after = Counter(), Counter()
+            for word, times in zip(words.filter(plain).to_pylist(), n.filter(plain).to_pylist()):
+                start, end = core(word)
+                if start < end:
+                    before[word[:start]] += times
+                    after[word[end:]] += times
+            cut = [x for x in before.keys() | after.keys() if x]
+            yield pa.record_batch([pa.array(map(word_hash, cut), pa.int64()), pa.array([0] * len(cut), pa.int64()),
+                                   *[pa.array([side[x] for x in cut], pa.int64()) for side in (before, after)]], ["word", "n", "n_before", "n_after"])
+
+    made = docs.select("text").mapInArrow(run, "word long, n long, n_before long, n_after long")
+    return made.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("n", "n_before", "n_after")])
 
 
 def trusted_words(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -114,13 +157,16 @@ def trusted_words(found: DataFrame, docs: DataFrame, rounds: int = ROUNDS) -> Da
 
     ``found`` has one row for each mention.  Trust is the share of a word's
     occurrences in the corpus that stand beside known or likely identifiers."""
-    sides = F.inline(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("word")),
-                             F.struct(F.lit(1).alias("side"), F.col("after").alias("word"))))
+    sides = F.inline(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("word"), F.col("cut_before").alias("cut")),
+                             F.struct(F.lit(1).alias("side"), F.col("after").alias("word"), F.col("cut_after").alias("cut"))))
     edges = (found.select("kind", "token", sides).where("word is not null")
-             .groupBy("side", "word", "token", "kind").agg(F.count("*").alias("n")))
+             .groupBy("side", "word", "token", "kind").agg(F.count("*").alias("n"), F.sum("cut").alias("cut")))
     seeds = edges.where("kind >= 0").groupBy("side", "word", "kind").agg(F.count("*").alias("seeds"), F.sum("n").alias("known"))
     seeds = seeds.where(F.col("seeds") >= LEAST_SEEDS)
-    words = cut_lineage(seeds.join(word_counts(docs).withColumnRenamed("n", "occurs"), "word"))
+    attached = edges.groupBy("side", "word").agg(F.sum("cut").alias("cut"))
+    plain = F.col("n") + F.when(F.col("side") == 0, F.col("n_before")).otherwise(F.col("n_after"))
+    words = cut_lineage(seeds.join(attached, ["side", "word"]).join(context_counts(docs), "word", "left")
+                        .select("side", "word", "kind", "known", (F.col("cut") + F.coalesce(plain, F.lit(0))).alias("occurs")))
     trust = words.withColumn("trust", F.col("known") / F.col("occurs"))
     unknown = cut_lineage(edges.where("kind < 0").drop("kind").join(words.select("side", "word", "kind"), ["side", "word"]))
     for _ in range(rounds):

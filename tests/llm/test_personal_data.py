@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tablearn.llm import personal_data as pd
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+",
@@ -54,3 +56,17 @@ def test_contexts_reveal_other_identifiers(spark):
         else:
             assert spans == base
     assert pd.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_attached_contexts(spark):
+    """Made-up texts: a label attached to addresses is a pattern, a comma after them is none."""
+    rows = [(i, f"write to mailto:u{i}@mail.example.com or x{i}@mail.example.com, in the house, the garden, or the yard, by noon") for i in range(30)]
+    rows += [(i, "built in 1999, sold , and let") for i in range(100, 103)] + [(200, "see mailto:bob(at)9mail.example now")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = docs.select(F.explode(F.udf(pd.mentions, pd.MENTIONS)("text")).alias("m")).select("m.*")
+    trust = {(r["side"], r["word"]): r["trust"] for r in pd.trusted_words(found, docs).collect()}
+    assert (0, pd.word_hash("mailto:")) in trust and (1, pd.word_hash(",")) not in trust
+    assert all(t <= 1 + 1e-9 for t in trust.values())
+    for r in pd.find_personal_data(docs).collect():
+        more = [r["doc"]["text"][a:b] for a, k, b in r["all_spans"] if (a, k, b) not in set(map(tuple, r["base"]))]
+        assert more == (["bob(at)9mail.example"] if r["doc"]["doc_id"] == 200 else [])
