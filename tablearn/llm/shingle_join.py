@@ -10,12 +10,12 @@ to verify, so each document takes the level whose estimated cost is lowest.
     of its own among them than may differ has no partner, which settles most
     documents without another look.
 3.  The sets of the others are ordered by exact frequency and cut to their prefixes.
-    Every set is compared with a few leading ones that it shares a shingle with, and
-    what is similar grows together.  Only pairs that are still apart are then
-    counted, shared shingle by shared shingle, and verified on their whole sets.
+    Sets that share enough rare shingles there are verified pair by pair.
+4.  A shingle in many prefixes would make too many pairs.  All sets that such
+    shingles hold together are compared in blocks instead, as products of matrices,
+    and a block returns no more links than it has sets.
 
-So a group of many near copies costs a star of comparisons and not all its pairs,
-and no link between different groups is lost.
+So no group of near copies is ever written as all its pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -38,8 +38,10 @@ LEVELS = 8              # longest prefixes have so many shingles more than may d
 SAMPLE = 1 << 62        # a quarter of the 64-bit hashes
 TEXT_SEED = 42          # with which Spark's xxhash64 starts
 VERIFY = 0.02           # cost of verifying a shingle against that of a prefix entry
-STARS = 4               # rounds of comparing with leaders at most
-FEW_PAIRS = 8           # entries left for each set's entry at which stars stop
+FEW = 32                # sets with a shingle up to which they are paired
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 400_000
+COLUMNS = 4096          # shingles compared at once in a block
+NONE = np.iinfo(np.int64).max
 
 
 def shingle_set(text: str, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -100,7 +102,7 @@ def choose_level(n: int, spare: int, counts: np.ndarray, places: np.ndarray) ->
 
 
 def _prefixes(percent: int):
-    """Rows ``row, n, shared`` to the prefix entries ``row, n, level, token``."""
+    """Rows ``row, n, shared`` to the prefix entries ``row, n, level, token, count``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sizes, shared = batch.columns
@@ -110,21 +112,75 @@ def _prefixes(percent: int):
             for i, (row, n) in enumerate(zip(rows.to_pylist(), sizes.to_pylist())):
                 token, count = tokens[stops[i]:stops[i + 1]], counts[stops[i]:stops[i + 1]]
                 order = np.lexsort((token, count))
+                token, count = token[order], count[order]
                 places, spare = n - len(token) + np.arange(len(token)), may_differ(n, percent)
-                level = choose_level(n, spare, count[order], places)
-                token = token[order][places < spare + level]
-                made.append(np.stack([np.full(len(token), x) for x in (row, n, level)] + [token]))
+                level = choose_level(n, spare, count, places)
+                cut = places < spare + level
+                made.append(np.stack([np.full(cut.sum(), x) for x in (row, n, level)] + [token[cut], count[cut]]))
             if made:
-                yield pa.record_batch(list(np.concatenate(made, axis=1)), ["row", "n", "level", "token"])
+                yield pa.record_batch(list(np.concatenate(made, axis=1)), ["row", "n", "level", "token", "count"])
     return run
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs (a, b)`` whose sets are similar."""
-    side = lambda c: sets.select(F.col("row").alias(c), F.col("tokens").alias(f"set_{c}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+def linked(similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest row that links lead to, for each row and column of a matrix of links; ``NONE`` for a column without."""
+    rows = np.arange(len(similar))
+    while True:
+        columns = np.where(similar, rows[:, None], NONE).min(axis=0)
+        found = np.minimum(rows, np.where(similar, columns, NONE).min(axis=1))
+        if (found == rows).all():
+            return rows, columns
+        rows = found
+
+
+def _compare(percent: int):
+    """Links ``a, b`` that connect what is similar between two blocks of sets, or within one."""
+    def run(key: tuple, sets: pa.Table) -> pa.Table:
+        ids, n, block = (np.asarray(sets[c]) for c in ("row", "n", "block"))
+        lists = sets["tokens"].combine_chunks()
+        _, token, uses = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
+        used = uses[token] > 1
+        owner, token = owner[used], (np.cumsum(uses > 1) - 1)[token[used]]
+        order = np.argsort(token, kind="stable")
+        owner, token = owner[order], token[order]
+        left, right = (np.flatnonzero(block == part.as_py()) for part in key[1:])
+        both = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(token[-1]) + 1 if len(token) else 0, COLUMNS):
+            part = slice(*np.searchsorted(token, [start, start + COLUMNS]))
+            held = np.zeros((len(ids), COLUMNS), np.float32)
+            held[owner[part], token[part] - start] = 1
+            both += held[left] @ held[right].T
+        rows, columns = linked(100 * both >= percent * (n[left][:, None] + n[right] - both.astype(np.float64)))
+        a = np.concatenate([ids[left], ids[right][columns != NONE]])
+        b = ids[left][np.append(rows, columns[columns != NONE])]
+        return pa.table([a[a != b], b[a != b]], ["a", "b"])
+    return run
+
+
+def _rare_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs of sets that share enough of their rare shingles."""
+    side = lambda c: entries.select("token", *[F.col(x).alias(f"{x}_{c}") for x in ("row", "n", "level")])
+    near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    pairs = (side("a").join(side("b"), "token").where((F.col("row_a") < F.col("row_b")) & near).groupBy("row_a", "row_b")
+             .agg(F.count("*").alias("shared"), F.first(F.least("level_a", "level_b")).alias("level")).where("shared >= level"))
+    whole = lambda c: sets.select(*[F.col(x).alias(f"{x}_{c}") for x in ("row", "n", "tokens")])
+    both = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return (pairs.select("row_a", "row_b").join(whole("b"), "row_b").join(whole("a"), "row_a")
+            .where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select(F.col("row_a").alias("a"), F.col("row_b").alias("b")))
+
+
+def _frequent_links(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links within groups of sets that frequent shingles of their prefixes hold together."""
+    least = entries.groupBy("token").agg(F.min("row").alias("b"))
+    roots = connected_components(entries.join(least, "token").select(F.col("row").alias("a"), "b"))
+    members = roots.union(roots.select("root", "root").distinct()).toDF("row", "group").join(sets, "row")
+    parts = F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.size("tokens")) / BLOCK_SHINGLES)
+    sizes = members.groupBy("group").agg(F.ceil(parts).cast("int").alias("blocks"))
+    dealt = (members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (dealt.groupBy("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+            .applyInArrow(_compare(percent), "a long, b long"))
 
 
 def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -134,29 +190,11 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     tokens = sets.select("row", "n", F.explode("tokens").alias("token"))
     counts = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("count")).where("count > 1"))
     shared = tokens.join(broadcast_if_small(counts), "token").groupBy("row", "n").agg(F.collect_list(F.struct("token", "count")).alias("shared"))
-    entries = cut_lineage(shared.where(F.col("n") - F.size("shared") <= may_differ(F.col("n"), percent))
-                          .mapInArrow(_prefixes(percent), "row long, n long, level long, token long"))
-    near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    total, links, roots = entries.count(), None, None
-    placed = entries.withColumn("root", F.col("row"))
-    for turn in range(STARS):
-        order = F.xxhash64(F.lit(turn), "row")
-        leaders = placed.groupBy("token").agg(F.min_by(F.struct("row", "n", "root"), order).alias("leader"))
-        pairs = placed.join(leaders, "token").where((F.col("root") != F.col("leader.root")) & near(F.col("n"), F.col("leader.n")))
-        found = cut_lineage(_similar(pairs.select(F.col("leader.row").alias("a"), F.col("row").alias("b")).distinct(), sets, percent))
-        links = found if links is None else links.union(found)
-        roots = cut_lineage(connected_components(links))
-        placed = cut_lineage(entries.join(roots, entries["row"] == roots["vertex"], "left")
-                             .select("row", "n", "level", "token", F.coalesce("root", "row").alias("root")))
-        groups = placed.groupBy("token", "root").count().groupBy("token").agg(F.sum("count").alias("all"), F.sum(F.pow("count", F.lit(2.0))).alias("joined"))
-        apart = groups.agg(F.sum((F.pow("all", F.lit(2.0)) - F.col("joined")) / 2)).first()[0] or 0
-        if apart <= FEW_PAIRS * total or found.isEmpty():
-            break
-    side = lambda c: placed.select("token", *[F.col(x).alias(f"{x}_{c}") for x in ("row", "n", "level", "root")])
-    pairs = (side("a").join(side("b"), "token").where((F.col("row_a") < F.col("row_b")) & (F.col("root_a") != F.col("root_b")) & near(F.col("n_a"), F.col("n_b")))
-             .groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b")).agg(F.count("*").alias("shared"), F.first(F.least("level_a", "level_b")).alias("level"))
-             .where("shared >= level").select("a", "b"))
-    return connected_components(links.union(_similar(pairs, sets, percent)))
+    shared = cut_lineage(shared.where(F.col("n") - F.size("shared") <= may_differ(F.col("n"), percent)))
+    entries = cut_lineage(shared.mapInArrow(_prefixes(percent), "row long, n long, level long, token long, count long"))
+    known = shared.select("row", "n", F.col("shared.token").alias("tokens"))  # no set shares any other shingle
+    return connected_components(_rare_links(entries.where(F.col("count") <= FEW), known, percent)
+                                .union(_frequent_links(entries.where(F.col("count") > FEW), known, percent)))
 
 
 def similar_documents(docs: DataFrame, carry: Sequence[str] | None = None, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

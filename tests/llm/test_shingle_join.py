@@ -44,10 +44,10 @@ def made_up_texts(seed):
     return texts + [" ".join(word() for _ in range(80)) for _ in range(40)] + ["one", "One", "one two", "A b\x0bc  d\te"]
 
 
-@pytest.mark.parametrize("seed, words, percent, stars, few", [(1, 4, 85, 4, 8), (2, 4, 85, 1, 8), (3, 5, 80, 4, 0), (4, 1, 60, 2, 0)])
-def test_matches_comparison_of_all_pairs(spark, monkeypatch, seed, words, percent, stars, few):
-    monkeypatch.setattr(sj, "STARS", stars)
-    monkeypatch.setattr(sj, "FEW_PAIRS", few)
+@pytest.mark.parametrize("seed, words, percent, few, block", [(1, 4, 85, 32, 1024), (2, 4, 85, 4, 9), (3, 5, 80, 1, 1024), (4, 1, 60, 10, 5)])
+def test_matches_comparison_of_all_pairs(spark, monkeypatch, seed, words, percent, few, block):
+    for name, value in (("FEW", few), ("BLOCK_SETS", block), ("COLUMNS", 50)):
+        monkeypatch.setattr(sj, name, value)
     texts = made_up_texts(seed)
     ids = random.Random(seed).sample(range(1000), len(texts))
     rows = list(zip(ids, texts)) + [(None, texts[0]), (5000, None), (5001, ""), (5002, " \n"), (5003, texts[3]), (5003, texts[3])]
