@@ -187,10 +187,10 @@ def similar_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``vertex, root`` for every row of ``sets (row, n, tokens)`` linked to a smaller one.
 
     Sets are distinct and not empty.  ``root`` is the smallest row that links lead to."""
-    tokens = sets.select("row", "n", F.explode("tokens").alias("token"))
+    tokens = sets.select("row", F.explode("tokens").alias("token"))
     counts = cut_lineage(tokens.groupBy("token").agg(F.count("*").alias("count")).where("count > 1"))
-    shared = tokens.join(broadcast_if_small(counts), "token").groupBy("row", "n").agg(F.collect_list(F.struct("token", "count")).alias("shared"))
-    shared = cut_lineage(shared.where(F.col("n") - F.size("shared") <= may_differ(F.col("n"), percent)))
+    shared = tokens.join(counts, "token").groupBy("row").agg(F.collect_list(F.struct("token", "count")).alias("shared"))
+    shared = cut_lineage(sets.select("row", "n").join(shared, "row").where(F.col("n") - F.size("shared") <= may_differ(F.col("n"), percent)))
     entries = cut_lineage(shared.mapInArrow(_prefixes(percent), "row long, n long, level long, token long, count long"))
     known = shared.select("row", "n", F.col("shared.token").alias("tokens"))  # no set shares any other shingle
     return connected_components(_rare_links(entries.where(F.col("count") <= FEW), known, percent)
@@ -209,10 +209,9 @@ def similar_documents(docs: DataFrame, carry: Sequence[str] | None = None, words
     made = cut_lineage(made.withColumn("row", F.monotonically_increasing_id()))
     parts = made.where("n_shingles > 0").select("row", F.col("n_shingles").alias("n"), "text_hash", "sample", F.size("sample").alias("counted"))
     counts = cut_lineage(parts.select(F.explode("sample").alias("token")).groupBy("token").count().where("count > 1").select("token"))
-    shared = parts.withColumn("token", F.explode("sample")).join(broadcast_if_small(counts), "token").groupBy("row", "n", "text_hash", "counted").count()
-    spare = may_differ(F.col("n"), percent)
-    wanted = cut_lineage(shared.where(F.col("counted") - F.col("count") <= spare).select("text_hash")
-                         .union(parts.where(F.col("counted") <= spare).select("text_hash")).distinct())
+    shared = parts.select("row", F.explode("sample").alias("token")).join(counts, "token").groupBy("row").agg(F.count("*").alias("shared"))
+    own = F.col("counted") - F.coalesce("shared", F.lit(0))
+    wanted = cut_lineage(parts.drop("sample").join(shared, "row", "left").where(own <= may_differ(F.col("n"), percent)).select("text_hash").distinct())
     texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(broadcast_if_small(wanted), "text_hash", "left_semi")
     sets = map_texts(texts, "n long, digest binary, tokens array<long>", _whole(words), carry=["text_hash"])
     sets = cut_lineage(sets.where("n > 0").groupBy("digest").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens"))
