@@ -28,6 +28,7 @@ from tablearn.sources.ingest import (INCOME_CATEGORIES, INCOME_COLUMNS, MISSING_
                                      income_checks, strip_text)
 from tablearn.sources.store import read_if_present
 from tablearn.sources.tables import read_table
+from tablearn.streaming.state import state_on_disk
 
 
 def _declared(levels: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def start_income_stream(spark: SparkSession, source_glob: str, levels: DataFrame
     writer = (stream.writeStream.foreachBatch(lambda df, bid: clean_batch(spark, df, bid, levels, out_dir))
               .option("checkpointLocation", f"{out_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_on_disk(spark):
+        return writer.start()
 
 
 def income_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
