@@ -64,16 +64,12 @@ def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability per test account from second-order boosted trees;
     the tree table and the per-round training loss are stored."""
     accounts = credit_holdout(spark, data_dir)
-    train = accounts.where(F.col("split") == "train")
-    cuts = gbt.fit_thresholds(train, FEATURES)
-    rows = accounts.select(F.lit(0).alias("model"), F.col("account_id").alias("row_id"),
-                           gbt.binned(FEATURES, cuts).alias("xb"), F.col(LABEL).alias("y"),
-                           F.when(F.col("split") == "train", 1.0).otherwise(0.0).alias("w"))
-    fits, state = gbt.fit_boosted(rows, [CREDIT_BOOST], len(FEATURES))
+    cuts = gbt.fit_thresholds(accounts.where(F.col("split") == "train"), FEATURES)
+    rows = accounts.select(F.col("account_id").alias("row_id"), gbt.binned(FEATURES, cuts).alias("xb"), F.col(LABEL).alias("y"),
+                           F.when(F.col("split") == "train", 0).otherwise(-1).alias("fold"))
+    (fit,), state = gbt.fit_boosted(rows, [CREDIT_BOOST], [None], [len(c) + 1 for c in cuts])
     folder = source_path(spark, data_dir, "models", "credit_boost")
-    spark.createDataFrame(gbt.tree_table(fits), gbt.TREE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/trees")
-    spark.createDataFrame([(t, v) for t, v in enumerate(fits[0].train_loss)], "n_trees int, train_log_loss double") \
-        .write.mode("overwrite").parquet(f"{folder}/loss")
-    test = state.where(F.col("w") == 0).select(F.col("row_id").alias("account_id"),
-                                                gbt.probability(F.col("margin")).alias("probability"))
+    gbt.save_model(spark, fit, FEATURES, cuts, folder)
+    spark.createDataFrame(list(enumerate(fit.train_loss)), "n_trees int, train_log_loss double").write.mode("overwrite").parquet(f"{folder}/loss")
+    test = state.where("fold < 0").select(F.col("row_id").alias("account_id"), gbt.probability(F.col("margins")[0]).alias("probability"))
     return save_table(test, f"{folder}/test_probabilities")

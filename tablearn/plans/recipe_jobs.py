@@ -199,11 +199,21 @@ def _dummies_numeric(rows: DataFrame, stats: Stats) -> DataFrame:
         _quantile_code(F.col("hours_per_week"), stats.values("edges", "hours_code")).alias("hours_code"))
 
 
-def apply_dummies(rows: DataFrame, stats: Stats) -> DataFrame:
-    coded = _dummies_numeric(rows, stats)
+def _dummies_terms(stats: Stats) -> list[tuple[str, Column]]:
     terms = [(c, _standardised(stats, c, F.col(c))) for c in ("capital_diff", "country", "age_code",
                                                                 "hours_code", "education_num")]
-    return _long(coded, terms + _indicators(stats))
+    return terms + _indicators(stats)
+
+
+def apply_dummies(rows: DataFrame, stats: Stats) -> DataFrame:
+    return _long(_dummies_numeric(rows, stats), _dummies_terms(stats))
+
+
+def wide_dummies(rows: DataFrame, stats: Stats, keep: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``keep`` and a column ``f0``, ``f1`` and so on for each feature, with the features' names."""
+    terms = _dummies_terms(stats)
+    wide = _dummies_numeric(rows, stats).select(*keep, *[e.cast("double").alias(f"f{i}") for i, (_, e) in enumerate(terms)])
+    return wide, [name for name, _ in terms]
 
 
 def recipe_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
