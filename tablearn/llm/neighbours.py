@@ -25,6 +25,7 @@ FACTOR = 0.9
 SHARD_ROWS = 20_000
 GROUP_QUERIES = 20_000
 LEAF_ROWS = 64
+TIE = 1e-12  # by which equal cosines may differ before they are worked out from the original vectors
 
 
 class VantageTree:
@@ -87,13 +88,23 @@ def _search(k: int, factor: float):
         x, q = _matrix(rows["vector"]), _matrix(queries["vector"])
         ids, own = np.asarray(rows["vec_id"]), np.asarray(queries["vec_id"])
         nx, nq = np.sqrt((x * x).sum(axis=1)), np.sqrt((q * q).sum(axis=1))
+        cosine = lambda at, row: np.concatenate([(x[row[i:i + 50_000]] * q[at[i:i + 50_000]]).sum(axis=1) for i in range(0, max(len(row), 1), 50_000)]) / (nx[row] * nq[at])
         # Twice as many and some, as equal vectors and the query itself are sorted out afterwards.
-        found = VantageTree(x / nx[:, None]).search(q / nq[:, None], min(3 * k + 2, len(x)), factor)
+        unit, asked = x / nx[:, None], q / nq[:, None]
+        found = VantageTree(unit).search(asked, min(3 * k + 2, len(x)), factor)
         at, rank = np.nonzero(found >= 0)
         row = found[at, rank]
+        if found.shape[1] < len(x):
+            near = np.full(found.shape, -np.inf)
+            near[at, rank] = cosine(at, row)
+            least = np.partition(near, -k - 1, axis=1)[:, -k - 1] - TIE
+            for i in np.flatnonzero(near.min(axis=1) >= least):  # more rows may tie than were found
+                tied = np.flatnonzero(unit @ asked[i] >= least[i])
+                row = np.concatenate([row[at != i], tied])
+                at = np.concatenate([at[at != i], np.full(len(tied), i)])
         other = ids[row] != own[at]
         at, row = at[other], row[other]
-        score = np.concatenate([(x[row[i:i + 50_000]] * q[at[i:i + 50_000]]).sum(axis=1) for i in range(0, max(len(row), 1), 50_000)]) / (nx[row] * nq[at])
+        score = cosine(at, row)
         order = np.lexsort((ids[row], -score, at))
         at, row, score = at[order], row[order], score[order]
         first = np.arange(len(at)) - np.searchsorted(at, at) < k

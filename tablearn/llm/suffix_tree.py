@@ -75,9 +75,10 @@ def count_sequences(texts: DataFrame) -> DataFrame:
     """``length, key, word, n``: every word, and every longer sequence that occurs often enough, with its last word."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for length, (_, keys, words) in enumerate(sequences(batch.column(0))[1], 1):
-                found, at, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.record_batch([np.full(len(found), length, np.int32), found, words[at], n], ["length", "key", "word", "n"])
+            for start in range(0, batch.num_rows, 1000):
+                for length, (_, keys, words) in enumerate(sequences(batch.column(0).slice(start, 1000))[1], 1):
+                    found, at, n = np.unique(keys, return_index=True, return_counts=True)
+                    yield pa.record_batch([np.full(len(found), length, np.int32), found, words[at], n], ["length", "key", "word", "n"])
 
     made = texts.select("text").mapInArrow(run, "length int, key long, word long, n long")
     return made.groupBy("length", "key", "word").agg(F.sum("n").alias("n")).where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT))

@@ -44,3 +44,10 @@ def test_recall_on_embeddings(spark, data_root):
     key = lambda df: {(r["query_id"], r["vec_id"]) for r in df.collect()}
     exact, relaxed = key(neighbours.nearest(table, asked, factor=1.0)), key(neighbours.nearest(table, asked))
     assert len(exact & relaxed) >= 0.95 * len(exact)
+
+
+def test_many_vectors_of_one_direction_tie_to_the_smallest_ids(spark):
+    rows = [(i, [3.0 * 2 ** (i % 8), 4.0 * 2 ** (i % 8)]) for i in range(60, -1, -1)] + [(100 + i, [1.0, float(i)]) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, vectors["vec_id"].isin(0, 30), factor=1.0).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in got] == [(0, i) for i in (1, 2, 3, 4, 5)] + [(30, i) for i in (0, 1, 2, 3, 4)]
