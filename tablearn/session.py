@@ -12,6 +12,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,9 +74,34 @@ def source_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_path(spark, "by_source", tag, *parts)
 
 
+_NOTED: list[list[str]] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder."""
-    return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    for noted in _NOTED:
+        noted.append(path)
+    return path
+
+
+@contextmanager
+def noted_paths() -> Iterator[list[str]]:
+    """All paths that ``fresh_path`` makes in this block, for ``remove_tables``."""
+    noted: list[str] = []
+    _NOTED.append(noted)
+    try:
+        yield noted
+    finally:
+        _NOTED[:] = [other for other in _NOTED if other is not noted]
+
+
+def remove_tables(spark: SparkSession, noted: list[str]) -> None:
+    """Delete what was written to noted paths, once nothing reads it any more."""
+    for path in noted:
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    noted.clear()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
