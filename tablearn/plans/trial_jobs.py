@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablearn.session import work_path
-from tablearn.sources.store import read_if_present
+from tablearn.functions.keys import ordered_rank
+from tablearn.session import cut_lineage, source_path, work_path
+from tablearn.sources.store import read_if_present, save_table
 from tablearn.sources.tables import read_table
 
 TRIAL_COLUMNS = ["study", "trial_number", "fold", "trial_row_id", "params_json", "train_score", "test_score",
@@ -123,6 +124,36 @@ def best_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("study", "b.trial_number", "b.mean_score", "b.params_json")
 
 
+GOOD_SHARE = 10  # one of so many trials is a good one
+TIE_TOLERANCE = 1e-12
+
+
+def search_ranges(trials: DataFrame) -> DataFrame:
+    """Per model family and numeric setting, the range among the good trials.
+
+    A family is the study's text before the first underscore.  Its good trials are
+    the best tenth by mean score, rounded up, with all that tie with the last of
+    them.  ``best`` is the value in the best trial, NULL if that lacks the setting."""
+    scores = trial_scores(trials).select("study", "trial_number", "mean_score", F.substring_index("study", "_", 1).alias("family"), (-F.col("mean_score")).alias("loss"))
+    ranked = ordered_rank(cut_lineage(scores), "loss", ["family"])
+    sizes = ranked.groupBy("family").agg(F.ceil(F.count("*") / GOOD_SHARE).alias("wanted"), F.min("loss").alias("least"))
+    placed = ranked.join(sizes, "family")
+    last = placed.where("rank = wanted").select("family", F.col("loss").alias("last"))
+    placed = placed.join(last, "family").select("*", (F.col("loss") <= F.col("last") + TIE_TOLERANCE).alias("good"))
+    top = placed.where(F.col("loss") <= F.col("least") + TIE_TOLERANCE).groupBy("family").agg(F.min(F.struct("study", "trial_number")).alias("top"))
+    numbers = params_long(trials)[0].where(F.col("kind").isin("int", "float")).select("study", "trial_number", "param", F.col("value").cast("double").alias("value"))
+    tried = numbers.join(placed.join(top, "family"), ["study", "trial_number"])
+    good = F.when(F.col("good"), F.col("value"))
+    return tried.groupBy("family", "param").agg(
+        F.min(good).alias("low"), F.max(good).alias("high"), F.min("value").alias("tried_low"), F.max("value").alias("tried_high"),
+        F.max(F.when(F.struct("study", "trial_number") == F.col("top"), F.col("value"))).alias("best"), F.count(good).alias("n_good")).where("n_good > 0")
+
+
+def next_search_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges that the next search over each model family should cover, stored for it to read."""
+    return save_table(search_ranges(merged_trials(spark, data_dir)), source_path(spark, data_dir, "reports", "search_ranges"))
+
+
 _MERGED = ("WITH merged AS (SELECT study, trial_number, fold, trial_row_id, params_json, train_score, test_score, "
            "state, finished_at FROM trial_log QUALIFY row_number() OVER (PARTITION BY study, trial_number, fold "
            "ORDER BY finished_at DESC, trial_row_id DESC) = 1),\n"
