@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from tablearn.llm.frames import documents, is_remainder, map_texts
 from tablearn.session import cut_lineage, table_path
 
+EVIDENCE = 20  # toxic texts that are enough for an entry; chance puts few stems into so many and hardly a clean one
 SAMPLE_TEXTS = 4000  # labelled texts of each class to learn from, about
 LONGEST_STEM = 10
 TOXIC_SCORE = 0.7
@@ -137,7 +138,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, training: Column, sample:
     stems = (texts.mapInArrow(_stems, "stem string, clean long, toxic long")
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     odds = ((F.col("toxic") + 0.5) / (n[1] + 1)) / ((F.col("clean") + 0.5) / (n[0] + 1))
-    rows = stems.where((F.col("toxic") >= max(3, n[1] // 100)) & (odds >= 8)).collect()
+    rows = stems.where((F.col("toxic") >= max(3, min(EVIDENCE, n[1] // 100))) & (odds >= 8)).collect()
     lexicon = Lexicon(choose_entries({r["stem"]: (r["toxic"], r["clean"]) for r in rows}, n[1], n[0]))
 
     def phrases(texts: list[str]) -> list:
