@@ -6,8 +6,8 @@ ids, with the bit offset of every ``CHECKPOINT``-th token.  A block is read alon
 and its stretches between checkpoints are decoded side by side with a table of all
 ``2 ** LONGEST`` bit patterns.
 
-Counting and writing both tokenise the texts, so that no table of plain ids is
-ever stored.  Words are remembered by each Python worker.
+Texts are tokenised once, into a written table of plain ids that counting and coding
+read.  Words are remembered by each Python worker.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablearn.llm.frames import documents, map_texts
-from tablearn.session import fresh_path
+from tablearn.llm.frames import documents
+from tablearn.llm.words import coded_words
+from tablearn.session import cut_lineage, fresh_path
 
 LONGEST = 16
 CHECKPOINT = 256
@@ -39,36 +39,39 @@ class WordIds(dict):
     New words are given to the library many at a time, with a control character
     between them whose single token marks where each one ends."""
 
-    MARK = b"\x01"
+    MARK = "\x01"
 
     def __init__(self, definition: str):
         super().__init__()
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.mark = self.library.encode(self.MARK.decode(), add_special_tokens=False).ids
+        self.mark = self.library.encode(self.MARK, add_special_tokens=False).ids
+        self.kind = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
 
-    def learn(self, words: list[bytes]) -> None:
+    def learn(self, words: list[str]) -> None:
         easy = [w for w in words if self.MARK not in w]
         for start in range(0, len(easy), 5000):
             part = easy[start:start + 5000]
-            text = (b" " + self.MARK + b" ").join(part + [b""]).decode()
-            ids = np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.library.encode(f" {self.MARK} ".join(part + [""]), add_special_tokens=False).ids, self.kind)
             marks = np.flatnonzero(ids == self.mark[0]).tolist()
-            packed, at = ids.tobytes(), 0
+            packed, at, size = ids.tobytes(), 0, ids.itemsize
             for word, stop in zip(part, marks, strict=True):
-                self[word] = packed[4 * at:4 * stop]
+                self[word] = packed[size * at:size * stop]
                 at = stop + 1
         for word in set(words).difference(easy):
-            self[word] = np.array(self.library.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+            self[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed ids of each text with the end id."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, the end id after each, and where each text stops."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        split = [text.encode().lower().split() for text in texts]
-        self.learn(list(set(chain.from_iterable(split)).difference(self)))
-        end = np.array([END_ID], "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) + end for words in split]
+        index, words, stops = coded_words(texts)
+        self.learn([w for w in words if w not in self])
+        packed = [self[w] for w in words] + [np.array([END_ID], self.kind).tobytes()]
+        ids = np.frombuffer(b"".join(packed), self.kind)
+        n = np.array([len(p) for p in packed]) // ids.itemsize
+        ends = np.cumsum(n[index])
+        return ids[np.repeat(np.cumsum(n)[index] - ends, n[index]) + np.arange(ends[-1])], ends[stops - 1]
 
 
 _words: dict[str, WordIds] = {}  # of this Python worker, by the digest of the tokenizer
@@ -124,10 +127,8 @@ class Codebook:
         self.symbol = np.append(np.repeat(order, width), np.zeros(fill, np.int64)).astype(np.uint32)
         self.bits = np.append(np.repeat(self.lengths[order], width), np.ones(fill, np.int64))
 
-    def encode(self, packed: list[bytes]) -> tuple[list[bytes], list[np.ndarray]]:
-        """A block for each document and the bit offsets of its checkpoints."""
-        ids = np.frombuffer(b"".join(packed), "<u4")
-        n = np.array([len(p) // 4 for p in packed])
+    def encode(self, ids: np.ndarray, n: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
+        """A block for each document, which has ``n`` of the ids, and the bit offsets of its checkpoints."""
         stops = np.cumsum(n)
         bits = self.lengths[ids]
         ends = np.append(0, np.cumsum(bits))
@@ -169,17 +170,37 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((hashlib.sha256(definition.encode()).hexdigest(), definition))
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1, np.int64)
+    def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_ids(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                texts = [t or "" for t in batch.column(0).slice(start, 1000).to_pylist()]
-                n = np.bincount(np.frombuffer(b"".join(word_ids(shared.value).encode(texts)), "<u4"), minlength=len(total))
-                n[:len(total)] += total
-                total = n
+                part = batch.slice(start, 1000)
+                ids, stops = words.encode(part.column(1))
+                at = pa.py_buffer((np.append(0, stops) * ids.itemsize).astype(np.int64))
+                packed = pa.Array.from_buffers(pa.large_binary(), len(stops), [None, at, pa.py_buffer(ids)])
+                yield pa.record_batch([part.column(0), np.diff(stops, prepend=0), packed.cast(pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+    plain = cut_lineage(docs.select("doc_id", "text").mapInArrow(tokenise, "doc_id long, n_tokens long, ids binary")
+                        .withColumn("row", F.monotonically_increasing_id()))
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Rows with their ids, all in one array, and how many each has."""
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                n = np.asarray(part.column("n_tokens"))
+                packed = b"".join(part.column("ids").to_pylist())
+                yield part, np.frombuffer(packed, f"<u{len(packed) // n.sum()}"), n
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1, np.int64)
+        for _, ids, _ in parts(batches):
+            n = np.bincount(ids, minlength=len(total))
+            n[:len(total)] += total
+            total = n
         yield pa.record_batch([np.flatnonzero(total), total[total > 0]], ["id", "n"])
 
-    totals = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
+    totals = plain.select("n_tokens", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = (np.asarray(totals.column(i)) for i in (0, 1))  # a row for each id of the vocabulary
     counts = np.zeros(ids.max(initial=END_ID) + 1, np.int64)
     counts[ids] = n
@@ -187,14 +208,15 @@ def write_token_files(docs: DataFrame, path: str, definition: str) -> None:
     spark.createDataFrame([(i, int(x)) for i, x in enumerate(lengths) if x], "id int, bits int").coalesce(1).write.parquet(f"{path}/codes")
     book = spark.sparkContext.broadcast(Codebook(lengths))
 
-    def encode(texts: list[str]) -> list:
-        packed = word_ids(shared.value).encode(texts)
-        blocks, marks = book.value.encode(packed)
-        return [[len(p) // 4 for p in packed], blocks, pa.array([m.astype(np.int32) for m in marks], pa.list_(pa.int32()))]
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, ids, n in parts(batches):
+            blocks, marks = book.value.encode(ids, n)
+            marks = pa.array([m.astype(np.int32) for m in marks], pa.list_(pa.int32()))
+            yield pa.record_batch([*(part.column(c) for c in ("doc_id", "row", "n_tokens")), pa.array(blocks, pa.binary()), marks],
+                                  ["doc_id", "row", "n_tokens", "block", "checkpoints"])
 
-    made = map_texts(docs, "n_tokens long, block binary, checkpoints array<int>", encode, carry=["doc_id"])
-    (made.select("doc.doc_id", "n_tokens", "block", "checkpoints", F.monotonically_increasing_id().alias("row"))
-     .repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+    (plain.repartitionByRange("doc_id", "row").sortWithinPartitions("doc_id", "row")
+     .mapInArrow(encode, "doc_id long, row long, n_tokens long, block binary, checkpoints array<int>")
      .withColumn("file", F.spark_partition_id()).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 END = 0  # stands for the end of a document among word hashes
 
@@ -19,11 +15,11 @@ def word_hash(word: bytes | str) -> int:
     return unsigned - (1 << 64) if unsigned >> 63 else unsigned
 
 
-def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of all texts in one array, the hashes they index, and where each text stops.
+def coded_words(texts: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The words of all texts in one array of places in a list of distinct words, and where each text stops.
 
     A-Z are lower-cased, words end at ASCII white space, and every text, NULL and
-    empty ones too, closes with the ``END`` token."""
+    empty ones too, closes with an end token, whose place is past the list."""
     if texts.offset:  # lower-casing part of a larger array would shift its strings
         texts = texts.take(pa.array(np.arange(len(texts))))
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
@@ -35,15 +31,10 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         full = index != words.index("")
         stops = np.append(0, np.cumsum(full))[stops]
         index = index[full]
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in words] + [END], np.uint64).view(np.int64)
-    return np.insert(index, stops, len(words)), hashes, stops + np.arange(1, len(stops) + 1)
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (its hash) and how often ``n`` it occurs in ``text``, ends of documents included."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            index, hashes, _ = split_words(batch.column(0))
-            n = np.bincount(index, minlength=len(hashes))
-            yield pa.record_batch([hashes[n > 0], n[n > 0]], ["word", "n"])
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return np.insert(index, stops, len(words)), words, stops + np.arange(1, len(stops) + 1)
+
+
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``coded_words`` with the words' hashes in place of the words, ``END`` the last of them."""
+    index, words, stops = coded_words(texts)
+    return index, np.array([xxhash.xxh64_intdigest(w) for w in words] + [END], np.uint64).view(np.int64), stops
