@@ -52,7 +52,8 @@ class WordIds(dict):
         easy = [w for w in words if self.MARK not in w]
         for start in range(0, len(easy), 5000):
             part = easy[start:start + 5000]
-            ids = np.array(self.library.encode(f" {self.MARK} ".join(part + [""]), add_special_tokens=False).ids, self.kind)
+            text = f" {self.MARK} ".join(part + [""])
+            ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
             marks = np.flatnonzero(ids == self.mark[0]).tolist()
             packed, at, size = ids.tobytes(), 0, ids.itemsize
             for word, stop in zip(part, marks, strict=True):
@@ -240,9 +241,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             .mapInArrow(decode, "doc_id long, file int, row long, n_tokens long, ids binary"))
 
 
-def token_positions(tokens: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens`` and the checksum ``ids_crc32``; ``start`` counts the ids of all documents before."""
-    files = tokens.groupBy("file").agg(F.sum("n_tokens").alias("ids"))  # a row for each file
+def token_positions(tokens: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens`` and the checksum ``ids_crc32``; ``start`` counts the ids of all documents before.
+
+    ``sizes`` has the same ``file, n_tokens`` at less cost than decoding all ids again."""
+    files = (sizes or tokens).groupBy("file").agg(F.sum("n_tokens").alias("ids"))  # a row for each file
     before = Window.partitionBy(F.lit(0)).orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("ids_before"))
     earlier = Window.partitionBy("file").orderBy("doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
@@ -256,4 +259,5 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as definition:
         write_token_files(documents(spark, data_dir), path, definition.read())
     tokens = read_token_files(spark, path)
-    return token_positions(tokens.select("doc_id", "file", "row", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+    sizes = spark.read.parquet(f"{path}/blocks").select("file", "n_tokens")
+    return token_positions(tokens.select("doc_id", "file", "row", "n_tokens", F.crc32("ids").alias("ids_crc32")), sizes)
