@@ -236,10 +236,19 @@ def fit_interactions(rows: DataFrame) -> Stats:
     return stats
 
 
-def apply_interactions(rows: DataFrame, stats: Stats) -> DataFrame:
-    with_country = rows.withColumn("country", _country_count(stats))
+def _interactions(rows: DataFrame, stats: Stats) -> tuple[DataFrame, list[tuple[str, Column]]]:
     terms = [(n, _standardised(stats, n, e)) for n, e in fe.interaction_terms(INTERACTION_INPUTS)]
-    return _long(with_country, terms + _indicators(stats))
+    return rows.withColumn("country", _country_count(stats)), terms + _indicators(stats)
+
+
+def apply_interactions(rows: DataFrame, stats: Stats) -> DataFrame:
+    return _long(*_interactions(rows, stats))
+
+
+def packed_interactions(rows: DataFrame, stats: Stats, keep: Sequence[str | Column]) -> tuple[DataFrame, int]:
+    """``keep`` and all features in one array ``x``, zero (the mean) where a value is missing, with their number."""
+    rows, terms = _interactions(rows, stats)
+    return rows.select(*keep, F.array(*[F.coalesce(e.cast("double"), F.lit(0.0)) for _, e in terms]).alias("x")), len(terms)
 
 
 def recipe_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
