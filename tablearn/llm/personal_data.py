@@ -32,7 +32,7 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 LEAST_SEEDS = 3  # different known identifiers beside a word before it is trusted
 TRUST = 0.8
-NEAR = 100       # characters on each side in which a neighbouring word must end
+NEAR = 100       # characters on each side in which a neighbouring word must end; longer words announce nothing
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -41,8 +41,8 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 HINT = re.compile(r"[0-9@]")
-MENTIONS = "array<struct<kind:int,start:int,end:int,token:string,before:long,after:long,cut_before:int,cut_after:int>>"
-MENTIONS_ARROW = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "token": pa.string(),
+MENTIONS = "array<struct<kind:int,start:int,end:int,token:long,before:long,after:long,cut_before:int,cut_after:int>>"
+MENTIONS_ARROW = pa.list_(pa.struct({"kind": pa.int32(), "start": pa.int32(), "end": pa.int32(), "token": pa.int64(),
                                      "before": pa.int64(), "after": pa.int64(), "cut_before": pa.int32(), "cut_after": pa.int32()}))
 SPACE = "\t\n\x0b\x0c\r "
 LABEL = re.compile(r"[A-Za-z]+[:=](?=.)")
@@ -97,7 +97,7 @@ def core(token: str) -> tuple[int, int]:
 
 
 def mentions(text: str) -> list[dict]:
-    """Kind, place, text and neighbouring words of known spans and, with kind -1, of other tokens with a digit or an at sign."""
+    """Kind, place, hashed text and neighbouring words of known spans and, with kind -1, of other tokens with a digit or an at sign."""
     if not HINT.search(text):
         return []
     found = [(kind, start, end) for start, kind, end in base_spans(text)]
@@ -114,7 +114,7 @@ def mentions(text: str) -> list[dict]:
         done = end
         while k < len(taken) and taken[k][1] <= start:
             k += 1
-        if (k == len(taken) or taken[k][0] >= end) and end - start <= NEAR:
+        if k == len(taken) or taken[k][0] >= end:
             first, last = core(text[start:end])
             found.append((-1, start + first, start + last))
     names = ("kind", "start", "end", "token", "before", "after", "cut_before", "cut_after")
@@ -124,7 +124,7 @@ def mentions(text: str) -> list[dict]:
             cut = start not in starts and text[start - 1] not in SPACE, end not in ends and text[end] not in SPACE
             starts.add(start)
             ends.add(end)
-            out.append(dict(zip(names, (kind, start, end, text[start:end].lower()[:NEAR], _word(text[max(0, start - NEAR):start], True),
+            out.append(dict(zip(names, (kind, start, end, word_hash(text[start:end].lower()), _word(text[max(0, start - NEAR):start], True),
                                         _word(text[end:end + NEAR], False), *map(int, cut)))))
     return out
 

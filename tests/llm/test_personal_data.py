@@ -70,3 +70,11 @@ def test_attached_contexts(spark):
     for r in pd.find_personal_data(docs).collect():
         more = [r["doc"]["text"][a:b] for a, k, b in r["all_spans"] if (a, k, b) not in set(map(tuple, r["base"]))]
         assert more == (["bob(at)9mail.example"] if r["doc"]["doc_id"] == 200 else [])
+
+
+def test_long_tokens_after_a_trusted_word(spark):
+    """Made-up addresses: an unknown token is found whole, however long it is."""
+    long = "bob(at)9mail.example/" + "z" * 5000
+    rows = [(i, f"write mailto u{i}@mail.example.com by noon") for i in range(30)] + [(100, f"write mailto {long} by noon")]
+    found = pd.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc.doc_id = 100").first()
+    assert [found["doc"]["text"][a:b] for a, _, b in found["all_spans"]] == [long] and not found["base"]
