@@ -1,21 +1,26 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The tree's states are all word sequences, up to ``DEPTH`` long, that occur at least
-``LEAST_COUNT`` times in the training texts, so the model grows with the corpus.  A
-state is kept if its next words diverge enough from those of its own longest
+``LEAST_COUNT`` times in the training texts, so the model grows with the corpus.  They
+are counted one length at a time, and only where both shorter sequences in them occur
+often enough; bit filters of those are broadcast, and let a few others pass that the
+count then drops.  A state is kept if its next words diverge enough from those of its own longest
 suffix.  It discounts the counts of next words it has seen often, and leaves the
 rest to that suffix, down to the smoothed frequencies of single words.
 
 A text's score is a sum over the sequences in it: each adds what it changes
 against its suffix.  These terms are a written table with a row for each sequence.
 The most frequent rows, which would crowd one task of a join, are broadcast and
-added where the text is read.  All others are joined.
+added where the text is read.  Sequences that another filter finds among the other
+rows are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,9 @@ LEAST_GAIN = 2.0  # nats that a state must save for each next word it keeps
 DISCOUNT = 0.5
 BROADCAST_SHARE = 5e-7  # of the training tokens; rarer sequences are joined
 TURN = 21  # bits by which a sequence's key is turned for each word added
+FILTER_BITS = 16  # for each key in a filter
+MAX_FILTER_BLOCKS = 1 << 22  # of 64 bits; a fuller filter lets more keys pass that it does not hold
+FILTER_SHIFTS = (24, 30, 36)  # where a key holds the numbers of its bits in a block
 
 
 def turned(key: Column, bits: int) -> Column:
@@ -40,24 +48,48 @@ def turned(key: Column, bits: int) -> Column:
     return F.shiftleft(key, bits).bitwiseOR(F.shiftrightunsigned(key, 64 - bits)) if bits else key
 
 
-def sequences(texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """Tokens of each text and, for each length from one word on, every sequence's text, key and last word.
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """Blocks of 64 bits, in which each ``key`` has set three bits of one block."""
+    blocks = min(MAX_FILTER_BLOCKS, 1 << (keys.count() * FILTER_BITS // 64).bit_length())
+    bits = [F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {shift}) & 63 as int))") for shift in FILTER_SHIFTS]
+    made = (keys.select(F.col("key").bitwiseAND(blocks - 1).alias("block"), reduce(Column.bitwiseOR, bits).alias("bits"))
+            .groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow())
+    out = np.zeros(blocks, np.int64)
+    out[made["block"].to_numpy()] = made["bits"].to_numpy()
+    return out
 
-    A key is the key of all words but the last, turned, with the last word's hash
-    combined by exclusive or."""
+
+def may_hold(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the filter: always true of those that are."""
+    bits = reduce(np.bitwise_or, [np.int64(1) << (keys >> shift & 63) for shift in FILTER_SHIFTS])
+    return blocks[keys & (len(blocks) - 1)] & bits == bits
+
+
+def sequences(texts: pa.Array, frequent: Sequence[np.ndarray]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """Tokens of each text and, for each length from one word on, sequences' texts, keys and last words.
+
+    All words are given.  ``frequent`` holds filters of the frequent sequences of each
+    length from one word on.  Longer sequences are given if they, and all shorter ones
+    in them, pass the filters there are.  A key is the key of all words but the last,
+    turned, with the last word's hash combined by exclusive or."""
     index, hashes, stops = split_words(texts)
     words, n = hashes[index], np.diff(np.append(0, stops))
     owner = np.repeat(np.arange(len(n)), n)
-    place = np.arange(len(words)) - np.repeat(stops - n, n)
+    first = np.zeros(len(words), bool)
+    first[stops - n] = True
 
     def each() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        keys = words
-        for length in range(DEPTH + 1):
-            if length:
-                before = np.append(0, keys[:-1])[:len(keys)].astype(np.int64).view(np.uint64)
-                keys = (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)).view(np.int64) ^ words
-            whole = place >= length
-            yield owner[whole], keys[whole], words[whole]
+        yield owner, words, words
+        at = np.flatnonzero(may_hold(frequent[0], words)) if frequent else np.arange(len(words))
+        keys = words[at]
+        for length in range(1, DEPTH + 1):
+            both = np.flatnonzero((np.diff(at) == 1) & ~first[at[1:]])
+            before, at = keys[both].view(np.uint64), at[both + 1]
+            keys = (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)).view(np.int64) ^ words[at]
+            if length < len(frequent):
+                passed = may_hold(frequent[length], keys)
+                at, keys = at[passed], keys[passed]
+            yield owner[at], keys, words[at]
 
     return n, each()
 
@@ -66,28 +98,34 @@ def sequences(texts: pa.Array) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, n
 class SuffixTree:
     tokens: int    # in training texts
     distinct: int
+    frequent: list[np.ndarray]  # filters of the sequences in the tree, for each length from one word on
     terms: DataFrame  # key, n, known, base, model: what each occurrence of a sequence adds to a text's sums
     levels: list[DataFrame] = field(default_factory=list)  # key, first, n, log_p; from two words on also state, suffix
     back_offs: list[DataFrame] = field(default_factory=list)  # state, back_off: log10 factor for next words not kept
 
 
-def count_sequences(texts: DataFrame) -> DataFrame:
-    """``length, key, word, n``: every word, and every longer sequence that occurs often enough, with its last word."""
+def count_sequences(texts: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
+    """``key, word, n``: sequences one word longer than those ``frequent`` has filters of, with their last word.
+
+    All words are counted, and longer sequences that occur often enough."""
+    shared, length = texts.sparkSession.sparkContext.broadcast(list(frequent)), len(frequent)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                for length, (_, keys, words) in enumerate(sequences(batch.column(0).slice(start, 1000))[1], 1):
-                    found, at, n = np.unique(keys, return_index=True, return_counts=True)
-                    yield pa.record_batch([np.full(len(found), length, np.int32), found, words[at], n], ["length", "key", "word", "n"])
+                _, keys, words = next(islice(sequences(batch.column(0).slice(start, 1000), shared.value)[1], length, None))
+                found, at, n = np.unique(keys, return_index=True, return_counts=True)
+                order = np.argsort(words[at])  # equal words side by side take less room in the shuffle
+                yield pa.record_batch([found[order], words[at][order], n[order]], ["key", "word", "n"])
 
-    made = texts.select("text").mapInArrow(run, "length int, key long, word long, n long")
-    return made.groupBy("length", "key", "word").agg(F.sum("n").alias("n")).where((F.col("length") == 1) | (F.col("n") >= LEAST_COUNT))
+    counts = texts.select("text").mapInArrow(run, "key long, word long, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
+    return cut_lineage(counts.where(F.col("n") >= LEAST_COUNT) if length else counts)
 
 
 def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree for all of ``texts`` and the table ``word, n`` of every word's count."""
-    found = cut_lineage(count_sequences(texts))
-    counts = found.where("length = 1").select("word", "n")
+    counts = count_sequences(texts, []).select("word", "n")
+    frequent = [key_filter(counts.where(F.col("n") >= LEAST_COUNT).select(F.col("word").alias("key")))]
     size = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = size[0] or 0, size[1]
     log_word = lambda n: F.log10((n + 0.5) / (tokens + 0.5 * (distinct + 1)))
@@ -97,7 +135,9 @@ def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     levels, back_offs = [above], []
     term = lambda n, model: (n.alias("n"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), model.alias("model"))
     for length in range(2, DEPTH + 2):
-        grams = found.where(F.col("length") == length).select("key", "n", turned(F.col("key").bitwiseXOR(F.col("word")), -TURN).alias("state"))
+        found = count_sequences(texts, frequent)
+        frequent.append(key_filter(found))
+        grams = found.select("key", "n", turned(F.col("key").bitwiseXOR(F.col("word")), -TURN).alias("state"))
         grams = grams.join(above.select(F.col("key").alias("state"), "first", F.col("n").alias("state_n")), "state")
         grams = grams.withColumn("suffix", F.col("key").bitwiseXOR(turned(F.col("first"), TURN * (length - 1))))
         grams = cut_lineage(grams.join(above.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_shorter")), "suffix")
@@ -109,17 +149,17 @@ def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
             F.sum(F.col("own") * F.log(F.col("own") / shorter)).alias("saved"))
         gain = F.col("state_n") * (F.col("saved") + F.col("rest") * F.log(F.col("rest") / F.col("rest_shorter")))
         kept = cut_lineage(states.where(gain > LEAST_GAIN * F.col("kinds"))
-                           .select("state", F.log10(F.col("rest") / F.col("rest_shorter")).alias("back_off")))
-        above = cut_lineage(grams.join(kept, "state", "left").select(
+                           .select("state", "state_n", F.log10(F.col("rest") / F.col("rest_shorter")).alias("back_off")))
+        above = cut_lineage(grams.join(kept.drop("state_n"), "state", "left").select(
             "key", "first", "n", "state", "suffix", "log_shorter", "back_off",
             F.when(F.col("back_off").isNull(), F.col("log_shorter")).otherwise(F.log10("own")).alias("log_p")))
         changed = above.where("back_off is not null")
         terms = terms.union(changed.select("key", *term(F.col("n"), F.col("log_p") - F.col("log_shorter") - F.col("back_off"))))
-        terms = terms.union(kept.select("state", *term(F.lit(0), F.col("back_off"))))
+        terms = terms.union(kept.select("state", *term(F.col("state_n"), F.col("back_off"))))
         levels.append(above)
         back_offs.append(kept)
-    terms = cut_lineage(terms.groupBy("key").agg(*[F.sum(c).alias(c) for c in ("n", "known", "base", "model")]))
-    return SuffixTree(tokens, distinct, terms, levels, back_offs), counts
+    terms = cut_lineage(terms.groupBy("key").agg(F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "model")]))
+    return SuffixTree(tokens, distinct, frequent, terms, levels, back_offs), counts
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -137,22 +177,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree, carry: Sequence[str] | None =
     gets the share that smoothing leaves for one unknown word."""
     least = max(LEAST_COUNT, BROADCAST_SHARE * tree.tokens)
     usual = tree.terms.where(F.col("n") >= least).drop("n").sort("key").toArrow()  # at most 1 / BROADCAST_SHARE rows a length
-    shared = docs.sparkSession.sparkContext.broadcast([usual.column(i).to_numpy() for i in range(4)])
+    unusual = tree.terms.where(F.col("n") < least)
+    shared = docs.sparkSession.sparkContext.broadcast((tree.frequent, key_filter(unusual), [usual.column(i).to_numpy() for i in range(4)]))
     frame = docs.select(packed(docs, carry), docs["text"].alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual, *values = shared.value
+        frequent, joined, (usual, *values) = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 part = batch.slice(start, 2000)
-                n, found = sequences(part.column(1))
+                n, found = sequences(part.column(1), frequent)
                 sums, others = [np.zeros(len(n)) for _ in values], []
                 for owner, keys, _ in found:
                     at = find(usual, keys)
                     there = at >= 0
                     for total, value in zip(sums, values):
                         total += np.bincount(owner[there], value[at[there]], minlength=len(n))
-                    others.append((owner[~there], keys[~there]))
+                    owner, keys = owner[~there], keys[~there]
+                    there = may_hold(joined, keys)
+                    others.append((owner[there], keys[there]))
                 owner, keys = map(np.concatenate, zip(*others))
                 stops = np.append(0, np.cumsum(np.bincount(owner, minlength=len(n)))).astype(np.int32)
                 rest = pa.ListArray.from_arrays(pa.array(stops), pa.array(keys[np.argsort(owner, kind="stable")]))
@@ -162,7 +205,7 @@ def score_texts(docs: DataFrame, tree: SuffixTree, carry: Sequence[str] | None =
     kind = frame.schema["doc"].dataType.simpleString()
     scored = cut_lineage(frame.mapInArrow(run, f"doc {kind}, n_tokens long, known long, base double, model double, rest array<long>")
                          .withColumn("row", F.monotonically_increasing_id()))
-    rest = (scored.select("row", F.explode("rest").alias("key")).join(tree.terms.where(F.col("n") < least), "key")
+    rest = (scored.select("row", F.explode("rest").alias("key")).join(unusual, "key")
             .groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "model")]))
     total = lambda c: F.col(c) + F.coalesce(f"more_{c}", F.lit(0))
     unknown = F.col("n_tokens") * F.log10(F.lit(0.5 / (tree.tokens + 0.5 * (tree.distinct + 1))))

@@ -89,6 +89,16 @@ def test_sequences_count_alike_at_every_size(spark, monkeypatch):
     assert all(many[i] == pytest.approx(few[i]) for i in few)
 
 
+def test_only_sequences_of_frequent_ones_are_counted(spark):
+    """Words and pairs that occur once make no longer sequences, neither where the tree is fitted nor where it scores."""
+    odd = pa.array([" ".join(f"w{i}x{j}" for j in range(50)) for i in range(40)] + ["a b c d"] * 4)
+    frame = spark.createDataFrame([(t,) for t in odd.to_pylist()], "text string")
+    tree, _ = suffix_tree.fit_suffix_tree(frame)
+    assert [level.count() for level in tree.levels] == [2005, 4, 3, 2]
+    given = [len(keys) for _, keys, _ in suffix_tree.sequences(odd, tree.frequent)[1]]
+    assert given[0] == 40 * 51 + 4 * 5 and all(4 * k <= n < 4 * k + 40 for k, n in zip((4, 3, 2), given[1:]))
+
+
 def test_no_training_text(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     tree, counts = suffix_tree.fit_suffix_tree(none)
