@@ -3,7 +3,8 @@ report across data sets.
 
 All criteria and variants of a sweep grow together in one level loop (the
 model id is part of every grouping key), and one unlimited fit per model
-answers every depth limit.
+answers every depth limit.  Contacts with equal levels, class and split are one
+weighted row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tablearn.plans import car_jobs
 from tablearn.plans.bank_jobs import FEATURES as BANK_FEATURES
 from tablearn.plans.bank_jobs import leveled_bank
 from tablearn.plans.tree_plans import sweep_errors
-from tablearn.session import source_path
+from tablearn.session import cut_lineage, source_path
 from tablearn.sources.store import save_table
 
 BANK_VARIANTS = ("kept", "imputed")
@@ -30,17 +31,14 @@ def bank_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     imputed = leveled_bank(spark, data_dir, impute=True)
     coding = tr.fit_level_coding(kept, BANK_FEATURES, "label")
     n_crit = len(tr.CRITERIA)
-    weight = F.when(F.col("split") == "train", 1.0).otherwise(0.0)
-    parts = []
-    for v, frame in enumerate((kept, imputed)):
-        models = [v * n_crit + i for i in range(n_crit)]
-        parts.append(tr.model_rows(frame, coding, "call_id", "label", weight, models))
-    rows = parts[0].unionByName(parts[1])
+    coded = [frame.select(F.lit(v * n_crit).alias("first"), coding.code_array().alias("x"), coding.class_code("label").alias("y"), "split")
+             for v, frame in enumerate((kept, imputed))]
+    patterns = coded[0].unionByName(coded[1]).groupBy("first", "x", "y", "split").agg(F.count("*").alias("n"))
+    patterns = cut_lineage(patterns.withColumn("row_id", F.monotonically_increasing_id()))
+    patterns = patterns.withColumn("model", F.explode(F.sequence("first", F.col("first") + n_crit - 1)))
     specs = [tr.TreeSpec(c) for _ in BANK_VARIANTS for c in tr.CRITERIA]
-    fit = tr.grow_trees(rows, coding, specs)
-    splits = kept.select(F.col("call_id").alias("row_id"), "split")
-    truth = rows.select("model", "row_id", "y").join(splits, "row_id")
-    errors = sweep_errors(fit, truth, BANK_DEPTHS)
+    fit = tr.grow_trees(patterns.withColumn("w", F.when(F.col("split") == "train", F.col("n")).otherwise(0)), coding, specs)
+    errors = sweep_errors(fit, patterns.select("model", "row_id", "y", "split", "n"), BANK_DEPTHS)
     variant = F.element_at(F.array(*[F.lit(v) for v in BANK_VARIANTS]), (F.col("model") / n_crit).cast("int") + 1)
     crit = F.element_at(F.array(*[F.lit(c) for c in tr.CRITERIA]), F.col("model") % n_crit + 1)
     out = errors.select(variant.alias("variant"), crit.alias("criterion"), F.col("depth").cast("int"),

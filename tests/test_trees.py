@@ -3,10 +3,14 @@
 import math
 import random
 from collections import Counter
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablearn.operators import trees as tr
+from tablearn.plans import sweep_jobs
+from tablearn.sources.tables import BANK_CALLS
 
 
 def _impurity(labels, criterion):
@@ -85,3 +89,27 @@ def test_a_cut_tree_ends_in_leaves(spark, depth):
     nodes = tr.cut_nodes(tr.node_table(_fit(spark, train, [], 2, ["gini"])), depth).collect()
     assert max(r.depth for r in nodes) == depth
     assert all(r.split_feature is None and r.leaf_reason for r in nodes if r.depth == depth)
+
+
+def test_equal_contacts_are_grown_as_one_row(spark, tmp_path, monkeypatch):
+    """Contacts made up for the test, delivered once and three times under other ids."""
+    rng = random.Random(6)
+    pick = {"split": ["train", "train", "test"], "y": ["yes", "no"], "month": ["jan", "may"], "job": ["services", "unknown", "student"], "pdays": [-1, 5]}
+    calls = [tuple(rng.choice(pick[f.name]) if f.name in pick else datetime(2026, 1, 2) if f.dataType.typeName().startswith("timestamp")
+                   else rng.choice(["yes", "no"]) if f.dataType.typeName() == "string" else i if f.name == "call_id" else rng.randint(1, 20)
+                   for f in BANK_CALLS) for i in range(80)]
+    once = spark.createDataFrame(calls, BANK_CALLS)
+    once.write.parquet(f"{tmp_path}/once/bank_calls.parquet")
+    ids = F.col("call_id") + 1000 * F.explode(F.array(*map(F.lit, range(3))))
+    once.withColumn("call_id", ids.cast("long")).write.parquet(f"{tmp_path}/thrice/bank_calls.parquet")
+    sizes, grow = [], tr.grow_trees
+
+    def counted(rows, *args):
+        sizes.append(rows.count())
+        return grow(rows, *args)
+
+    monkeypatch.setattr(tr, "grow_trees", counted)
+    once, thrice = [{tuple(r)[:3]: tuple(r)[3:] for r in sweep_jobs.bank_tree_sweep(spark, f"{tmp_path}/{d}").collect()} for d in ("once", "thrice")]
+    assert sizes[0] == sizes[1] <= 6 * len(calls)
+    assert once.keys() == thrice.keys() and len(once) == 96
+    assert all(thrice[k] == pytest.approx(once[k]) for k in once)
