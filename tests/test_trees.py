@@ -100,8 +100,8 @@ def test_equal_contacts_are_grown_as_one_row(spark, tmp_path, monkeypatch):
                    for f in BANK_CALLS) for i in range(80)]
     once = spark.createDataFrame(calls, BANK_CALLS)
     once.write.parquet(f"{tmp_path}/once/bank_calls.parquet")
-    ids = F.col("call_id") + 1000 * F.explode(F.array(*map(F.lit, range(3))))
-    once.withColumn("call_id", ids.cast("long")).write.parquet(f"{tmp_path}/thrice/bank_calls.parquet")
+    copies = once.withColumn("copy", F.explode(F.array(*map(F.lit, range(3)))))
+    copies.withColumn("call_id", F.col("call_id") + 1000 * F.col("copy")).drop("copy").write.parquet(f"{tmp_path}/thrice/bank_calls.parquet")
     sizes, grow = [], tr.grow_trees
 
     def counted(rows, *args):
