@@ -6,9 +6,11 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablearn.operators import features as fe
 from tablearn.plans import recipe_jobs as rj
+from tablearn.session import source_path
 from tablearn.sources.ingest import income_clean_table
 
 
@@ -77,3 +79,17 @@ def test_mutual_information_by_hand(spark, small_dir):
         assert abs(got[c][0] - mis[c]) < 1e-9
     order = sorted(mis, key=lambda c: (-round(mis[c], 12), (rj.MI_LEVELS + rj.MI_BINNED).index(c)))
     assert [c for c in sorted(got, key=lambda c: got[c][1])] == order
+
+
+def _stored(spark, data_dir, name):
+    """The stored feature tables of a recipe in long form, by the names stored with them."""
+    folder = source_path(spark, data_dir, "recipes", name)
+    columns = spark.read.parquet(f"{folder}/stats").where("step = 'column'").orderBy(F.col("level").cast("int")).collect()
+    rows = spark.read.parquet(f"{folder}/features").select("person_id", "x").collect()
+    assert len({r["person_id"] for r in rows}) == len(rows)  # one row per person
+    return {(r["person_id"], c["feature"]): v for r in rows for c, v in zip(columns, r["x"], strict=True)}
+
+
+def test_stored_interactions_have_a_row_per_person(spark, small_dir):
+    got = rj.recipe_interactions(spark, small_dir).collect()
+    assert {(r["person_id"], r["feature"]): r["value"] for r in got} == _stored(spark, small_dir, "interactions")
