@@ -93,3 +93,8 @@ def _stored(spark, data_dir, name):
 def test_stored_interactions_have_a_row_per_person(spark, small_dir):
     got = rj.recipe_interactions(spark, small_dir).collect()
     assert {(r["person_id"], r["feature"]): r["value"] for r in got} == _stored(spark, small_dir, "interactions")
+
+
+def test_stored_dummies_have_a_row_per_person(spark, small_dir):
+    got = rj.recipe_dummies(spark, small_dir).collect()
+    assert {(r["person_id"], r["feature"]): r["value"] for r in got} == _stored(spark, small_dir, "dummies")
