@@ -98,3 +98,9 @@ def test_stored_interactions_have_a_row_per_person(spark, small_dir):
 def test_stored_dummies_have_a_row_per_person(spark, small_dir):
     got = rj.recipe_dummies(spark, small_dir).collect()
     assert {(r["person_id"], r["feature"]): r["value"] for r in got} == _stored(spark, small_dir, "dummies")
+
+
+def test_stored_imputed_features_have_a_row_per_person(spark, small_dir):
+    got = rj.recipe_imputed(spark, small_dir)
+    assert got.columns == ["person_id", "split", "feature", "value", "label"]
+    assert {(r["person_id"], r["feature"]): r["value"] for r in got.collect()} == _stored(spark, small_dir, "imputed")
