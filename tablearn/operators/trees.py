@@ -43,6 +43,7 @@ from tablearn.session import cut_lineage
 CRITERIA = ("entropy", "gini", "majority_error")
 TIE_TOLERANCE = 1e-12
 MAX_LITERAL_LEVELS = 20_000
+MAX_BROADCAST_NODES = 20_000   # their paths are long, but small in files, by which Spark would broadcast them
 
 
 @dataclass(frozen=True)
@@ -201,9 +202,12 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
             F.when(split.isNull(), reason).alias("leaf_reason"))
         decisions = cut_lineage(decisions)
         node_levels.append(decisions)
-        n_split = decisions.where(F.col("split_f").isNotNull()).count()
+        n_nodes, n_split = decisions.agg(F.count("*"), F.count("split_f")).first()
 
-        routed = frontier.join(decisions.select("model", "path", "split_f", "majority"), ["model", "path"], "left")
+        chosen_splits = decisions.select("model", "path", "split_f", "majority")
+        if n_nodes > MAX_BROADCAST_NODES:
+            chosen_splits = chosen_splits.hint("merge")
+        routed = frontier.join(chosen_splits, ["model", "path"], "left")
         with_pred = F.when(F.col("majority").isNull(), F.col("preds")).otherwise(
             F.concat(F.col("preds"), F.array(F.col("majority"))))
         routed = routed.withColumn("preds", with_pred)
@@ -309,6 +313,12 @@ def class_weights(fit: TreeFit) -> DataFrame:
         F.col("weight").cast("double").alias("weight"), (F.col("weight") / F.col("n")).alias("share"))
 
 
+def pattern_rows(coded: DataFrame) -> DataFrame:
+    """``coded`` rows, alike in all columns, as one row each with their number ``n`` and a ``row_id``."""
+    patterns = coded.groupBy(*coded.columns).agg(F.count("*").alias("n"))
+    return cut_lineage(patterns.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def model_rows(df: DataFrame, coding: LevelCoding, key: str, label: str, weight: Column,
                models: Sequence[int] = (0,)) -> DataFrame:
     """``(model, row_id, x, y, w)`` rows for ``models`` sharing one weight rule."""

@@ -113,12 +113,15 @@ def random_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test error per criterion and depth 1..6; one unlimited fit per
-    criterion answers every depth.  The report is written to the shared folder."""
-    cars, coding, rows = car_rows(spark, data_dir, len(tr.CRITERIA))
-    fit = tr.grow_trees(rows, coding, [tr.TreeSpec(c) for c in tr.CRITERIA])
-    splits = cars.select(F.col("eval_id").alias("row_id"), "split")
-    truth = rows.select("model", "row_id", "y").join(splits, "row_id")
-    errors = sweep_errors(fit, truth, list(range(1, 7)))
+    criterion answers every depth.  Equal ratings are one weighted row.  The
+    report is written to the shared folder."""
+    cars = _cars(spark, data_dir)
+    coding = tr.fit_level_coding(cars, FEATURES, LABEL)
+    patterns = tr.pattern_rows(cars.select(coding.code_array().alias("x"), coding.class_code(LABEL).alias("y"), "split"))
+    patterns = patterns.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(tr.CRITERIA) - 1))))
+    weight = F.when(F.col("split") == "train", F.col("n")).otherwise(0)
+    fit = tr.grow_trees(patterns.withColumn("w", weight), coding, [tr.TreeSpec(c) for c in tr.CRITERIA])
+    errors = sweep_errors(fit, patterns.select("model", "row_id", "y", "split", "n"), list(range(1, 7)))
     out = errors.select(F.element_at(F.array(*[F.lit(c) for c in tr.CRITERIA]), F.col("model") + 1).alias("criterion"),
                         F.col("depth").cast("int"), "train_error", "test_error")
     return save_table(out, source_path(spark, data_dir, "reports", "car_tree_sweep"))

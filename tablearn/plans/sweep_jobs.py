@@ -17,7 +17,7 @@ from tablearn.plans import car_jobs
 from tablearn.plans.bank_jobs import FEATURES as BANK_FEATURES
 from tablearn.plans.bank_jobs import leveled_bank
 from tablearn.plans.tree_plans import sweep_errors
-from tablearn.session import cut_lineage, source_path
+from tablearn.session import source_path
 from tablearn.sources.store import save_table
 
 BANK_VARIANTS = ("kept", "imputed")
@@ -33,8 +33,7 @@ def bank_tree_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     n_crit = len(tr.CRITERIA)
     coded = [frame.select(F.lit(v * n_crit).alias("first"), coding.code_array().alias("x"), coding.class_code("label").alias("y"), "split")
              for v, frame in enumerate((kept, imputed))]
-    patterns = coded[0].unionByName(coded[1]).groupBy("first", "x", "y", "split").agg(F.count("*").alias("n"))
-    patterns = cut_lineage(patterns.withColumn("row_id", F.monotonically_increasing_id()))
+    patterns = tr.pattern_rows(coded[0].unionByName(coded[1]))
     patterns = patterns.withColumn("model", F.explode(F.sequence("first", F.col("first") + n_crit - 1)))
     specs = [tr.TreeSpec(c) for _ in BANK_VARIANTS for c in tr.CRITERIA]
     fit = tr.grow_trees(patterns.withColumn("w", F.when(F.col("split") == "train", F.col("n")).otherwise(0)), coding, specs)

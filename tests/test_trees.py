@@ -113,3 +113,22 @@ def test_equal_contacts_are_grown_as_one_row(spark, tmp_path, monkeypatch):
     assert sizes[0] == sizes[1] <= 6 * len(calls)
     assert once.keys() == thrice.keys() and len(once) == 96
     assert all(thrice[k] == pytest.approx(once[k]) for k in once)
+
+
+def test_equal_rows_are_one_pattern(spark):
+    rows = spark.createDataFrame([([0, 1], 0, "train")] * 3 + [([0, 1], 0, "test"), ([1, 1], None, "train")], "x array<int>, y int, split string")
+    patterns = tr.pattern_rows(rows)
+    assert sorted(map(str, patterns.select("x", "y", "split", "n").collect())) == [
+        "Row(x=[0, 1], y=0, split='test', n=1)", "Row(x=[0, 1], y=0, split='train', n=3)", "Row(x=[1, 1], y=None, split='train', n=1)"]
+    assert patterns.select("row_id").distinct().count() == 3
+
+
+def test_many_nodes_are_not_broadcast_and_give_the_same_tree(spark, monkeypatch):
+    rows = spark.createDataFrame([(0, i, [i % 3, i % 2, i % 5], i * i % 7 % 2, 1.0) for i in range(60)], "model int, row_id long, x array<int>, y int, w double")
+    coding = tr.LevelCoding(["a", "b", "c"], [list("012"), list("01"), list("01234")], ["0", "1"])
+    found = []
+    for most in (20_000, 0):
+        monkeypatch.setattr(tr, "MAX_BROADCAST_NODES", most)
+        fit = tr.grow_trees(rows, coding, [tr.TreeSpec()])
+        found.append((sorted(map(str, fit.nodes.select("path", "split_f", "n").collect())), sorted(map(str, fit.predictions.collect()))))
+    assert found[0] == found[1]
