@@ -30,6 +30,8 @@ from tablearn.sources.store import read_if_present
 from tablearn.sources.tables import read_table
 from tablearn.streaming.state import state_on_disk
 
+FILES_PER_BATCH = 16   # a batch costs seconds however few records it has
+
 
 def _declared(levels: DataFrame) -> DataFrame:
     return levels.select("feature", F.lower(strip_text(F.col("level"))).alias("key"),
@@ -92,6 +94,6 @@ def income_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     present has been read, then return the clean sink table."""
     out_dir = source_path(spark, data_dir, "income_stream")
     query = start_income_stream(spark, f"{data_dir}/income_rows*.parquet",
-                                read_table(spark, data_dir, "level_orders"), out_dir)
+                                read_table(spark, data_dir, "level_orders"), out_dir, FILES_PER_BATCH)
     query.awaitTermination()
     return spark.read.parquet(f"{out_dir}/clean").select(*INCOME_COLUMNS)

@@ -6,9 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tablearn.session import source_path
 from tablearn.sources.ingest import INCOME_COLUMNS, clean_income
 from tablearn.sources.tables import read_table
-from tablearn.streaming.income_stream import start_income_stream
+from tablearn.streaming.income_stream import income_stream_ingest, start_income_stream
 
 
 def _rows(df):
@@ -75,3 +76,14 @@ def test_the_spelling_that_came_first_stays(spark, small_dir):
     many.drop("id").coalesce(1).write.parquet(f"{work}/incoming")
     start_income_stream(spark, f"{work}/incoming/*.parquet", levels, f"{work}/sink").awaitTermination()
     assert [r[0] for r in spark.read.parquet(f"{work}/sink/clean").select("native_country").distinct().collect()] == ["Xland"]
+
+
+def test_small_files_share_a_batch(spark, small_dir):
+    work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
+    raw = read_table(spark, small_dir, "income_rows")
+    for part in range(3):
+        raw.where(F.pmod(F.xxhash64("person_id"), F.lit(3)) == part).coalesce(1).write.parquet(f"{work}/income_rows_{part}.parquet")
+    read_table(spark, small_dir, "level_orders").write.parquet(f"{work}/level_orders.parquet")
+    assert income_stream_ingest(spark, work).count() == raw.select("person_id").distinct().count() - spark.read.parquet(
+        f"{source_path(spark, work, 'income_stream')}/quarantine").count()
+    assert spark.read.parquet(f"{source_path(spark, work, 'income_stream')}/clean").select("batch").distinct().count() == 1
