@@ -23,19 +23,22 @@ from functools import reduce
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablearn.llm.frames import documents, is_remainder, packed
 from tablearn.llm.words import split_words
-from tablearn.session import cut_lineage
+from tablearn.session import cut_lineage, noted_paths, remove_tables
 
 DEPTH = 3
 LEAST_COUNT = 4
 LEAST_GAIN = 2.0  # nats that a state must save for each next word it keeps
 DISCOUNT = 0.5
 BROADCAST_SHARE = 5e-7  # of the training tokens; rarer sequences are joined
+HELD_SEQUENCES = 1 << 20  # that a task counts before it hands them on
+PART_TOKENS = 1 << 20     # of the training texts for each group of sequences counted at once
 TURN = 21  # bits by which a sequence's key is turned for each word added
 FILTER_BITS = 16  # for each key in a filter
 MAX_FILTER_BLOCKS = 1 << 22  # of 64 bits; a fuller filter lets more keys pass that it does not hold
@@ -80,7 +83,7 @@ def sequences(texts: pa.Array, frequent: Sequence[np.ndarray]) -> tuple[np.ndarr
 
     def each() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield owner, words, words
-        at = np.flatnonzero(may_hold(frequent[0], words)) if frequent else np.arange(len(words))
+        at = np.flatnonzero(may_hold(frequent[0], hashes)[index]) if frequent else np.arange(len(words))
         keys = words[at]
         for length in range(1, DEPTH + 1):
             both = np.flatnonzero((np.diff(at) == 1) & ~first[at[1:]])
@@ -104,27 +107,71 @@ class SuffixTree:
     back_offs: list[DataFrame] = field(default_factory=list)  # state, back_off: log10 factor for next words not kept
 
 
-def count_sequences(texts: DataFrame, frequent: Sequence[np.ndarray]) -> DataFrame:
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, n`` of every word."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                _, words, _ = next(sequences(batch.column(0).slice(start, 1000), [])[1])
+                yield pa.record_batch([*np.unique(words, return_counts=True)], ["word", "n"])
+
+    return cut_lineage(texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def add_up(keys: np.ndarray, words: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct key once, in unsigned order, with its word and the sum of its ``n``."""
+    order = np.argsort(keys.view(np.uint64))
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], words[order[first]], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def packed_counts(held: Sequence[tuple[np.ndarray, np.ndarray]], bits: int) -> pa.RecordBatch:
+    """``part, keys, words, n``: counts of keys with equal first ``bits`` in one row, as bytes."""
+    keys, words = map(np.concatenate, zip(*held))
+    keys, words, n = add_up(keys, words, np.ones(len(keys), np.int64))
+    part = (keys.view(np.uint64) >> np.uint64(64 - bits)).astype(np.int64)
+    stops = np.flatnonzero(np.diff(part)) + 1
+    rows = []
+    for start, stop in zip([0, *stops], [*stops, len(keys)]):
+        order = start + np.argsort(words[start:stop])  # equal words side by side take less room in the shuffle
+        rows.append((part[start], *[column[order].tobytes() for column in (keys, words, n)]))
+    return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))], ["part", "keys", "words", "n"])
+
+
+def count_sequences(texts: DataFrame, frequent: Sequence[np.ndarray], tokens: int) -> DataFrame:
     """``key, word, n``: sequences one word longer than those ``frequent`` has filters of, with their last word.
 
-    All words are counted, and longer sequences that occur often enough."""
+    Those that occur often enough are given.  Most don't, so counts are shuffled many to a row."""
     shared, length = texts.sparkSession.sparkContext.broadcast(list(frequent)), len(frequent)
+    bits = max(4, (tokens // PART_TOKENS).bit_length())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 _, keys, words = next(islice(sequences(batch.column(0).slice(start, 1000), shared.value)[1], length, None))
-                found, at, n = np.unique(keys, return_index=True, return_counts=True)
-                order = np.argsort(words[at])  # equal words side by side take less room in the shuffle
-                yield pa.record_batch([found[order], words[at][order], n[order]], ["key", "word", "n"])
+                if len(keys):
+                    held.append((keys, words))
+                    size += len(keys)
+                if size >= HELD_SEQUENCES:
+                    yield packed_counts(held, bits)
+                    held, size = [], 0
+        if held:
+            yield packed_counts(held, bits)
+
+    def total(packed: pa.Table) -> pa.Table:
+        keys, words, n = add_up(*[np.frombuffer(b"".join(packed[c].to_pylist()), np.int64) for c in ("keys", "words", "n")])
+        often = n >= LEAST_COUNT
+        return pa.table([keys[often], words[often], n[often]], ["key", "word", "n"])
 
-    counts = texts.select("text").mapInArrow(run, "key long, word long, n long").groupBy("key", "word").agg(F.sum("n").alias("n"))
-    return cut_lineage(counts.where(F.col("n") >= LEAST_COUNT) if length else counts)
+    packed = texts.select("text").mapInArrow(run, "part long, keys binary, words binary, n binary")
+    return cut_lineage(packed.groupBy("part").applyInArrow(total, "key long, word long, n long"))
 
 
 def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """The tree for all of ``texts`` and the table ``word, n`` of every word's count."""
-    counts = count_sequences(texts, []).select("word", "n")
+    counts = count_words(texts)
     frequent = [key_filter(counts.where(F.col("n") >= LEAST_COUNT).select(F.col("word").alias("key")))]
     size = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, distinct = size[0] or 0, size[1]
@@ -135,13 +182,14 @@ def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
     levels, back_offs = [above], []
     term = lambda n, model: (n.alias("n"), F.lit(0).alias("known"), F.lit(0.0).alias("base"), model.alias("model"))
     for length in range(2, DEPTH + 2):
-        found = count_sequences(texts, frequent)
-        frequent.append(key_filter(found))
-        grams = found.select("key", "n", turned(F.col("key").bitwiseXOR(F.col("word")), -TURN).alias("state"))
-        grams = grams.join(above.select(F.col("key").alias("state"), "first", F.col("n").alias("state_n")), "state")
-        grams = grams.withColumn("suffix", F.col("key").bitwiseXOR(turned(F.col("first"), TURN * (length - 1))))
-        grams = cut_lineage(grams.join(above.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_shorter")), "suffix")
-                            .withColumn("own", (F.col("n") - DISCOUNT) / F.col("state_n")))
+        with noted_paths() as passing:
+            found = count_sequences(texts, frequent, tokens)
+            frequent.append(key_filter(found))
+            grams = found.select("key", "n", turned(F.col("key").bitwiseXOR(F.col("word")), -TURN).alias("state"))
+            grams = grams.join(above.select(F.col("key").alias("state"), "first", F.col("n").alias("state_n")), "state")
+            grams = grams.withColumn("suffix", F.col("key").bitwiseXOR(turned(F.col("first"), TURN * (length - 1))))
+            grams = cut_lineage(grams.join(above.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_shorter")), "suffix")
+                                .withColumn("own", (F.col("n") - DISCOUNT) / F.col("state_n")))
         shorter = F.pow(F.lit(10.0), "log_shorter")
         rest = lambda p: F.greatest(1 - F.sum(p), F.lit(1e-12))
         states = grams.groupBy("state").agg(
@@ -153,6 +201,7 @@ def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
         above = cut_lineage(grams.join(kept.drop("state_n"), "state", "left").select(
             "key", "first", "n", "state", "suffix", "log_shorter", "back_off",
             F.when(F.col("back_off").isNull(), F.col("log_shorter")).otherwise(F.log10("own")).alias("log_p")))
+        remove_tables(texts.sparkSession, passing)
         changed = above.where("back_off is not null")
         terms = terms.union(changed.select("key", *term(F.col("n"), F.col("log_p") - F.col("log_shorter") - F.col("back_off"))))
         terms = terms.union(kept.select("state", *term(F.col("state_n"), F.col("back_off"))))
@@ -163,11 +212,12 @@ def fit_suffix_tree(texts: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Positions in sorted ``keys``, or -1."""
+    """Positions in sorted ``keys``, or -1.  Each distinct wanted key is looked up once."""
     if not len(keys):
         return np.full(len(wanted), -1)
+    place, wanted = pd.factorize(wanted)
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    return np.where(keys[at] == wanted, at, -1)[place]
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, carry: Sequence[str] | None = None) -> DataFrame:
@@ -188,10 +238,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, carry: Sequence[str] | None =
                 part = batch.slice(start, 2000)
                 n, found = sequences(part.column(1), frequent)
                 sums, others = [np.zeros(len(n)) for _ in values], []
-                for owner, keys, _ in found:
+                for length, (owner, keys, _) in enumerate(found, 1):
                     at = find(usual, keys)
                     there = at >= 0
-                    for total, value in zip(sums, values):
+                    for total, value in list(zip(sums, values))[0 if length == 1 else -1:]:  # only words are known and have a base
                         total += np.bincount(owner[there], value[at[there]], minlength=len(n))
                     owner, keys = owner[~there], keys[~there]
                     there = may_hold(joined, keys)

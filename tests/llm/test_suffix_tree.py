@@ -106,3 +106,13 @@ def test_no_training_text(spark):
     row = suffix_tree.score_texts(docs, tree).first()
     assert (row["n_tokens"], row["n_known"], row["score"]) == (3, 0, 0.0)
     assert suffix_tree.score_texts(none, tree).count() == 0
+
+
+def test_rare_sequences_are_shuffled_many_to_a_row(spark):
+    rng = np.random.default_rng(0)
+    keys, words = rng.integers(-2**63, 2**63 - 1, (2, 5000))
+    packed = suffix_tree.packed_counts([(keys, words), (keys[:10], words[:10])], 4)
+    assert packed.num_rows == 16
+    parts = [[np.frombuffer(b, np.int64).tolist() for b in packed[c].to_pylist()] for c in ("keys", "words", "n")]
+    found = {k: (w, n) for columns in zip(*parts) for k, w, n in zip(*columns)}
+    assert found == {k: (w, 1 + (i < 10)) for i, (k, w) in enumerate(zip(keys.tolist(), words.tolist()))}
