@@ -1,5 +1,8 @@
 """Measures that must agree with each other."""
 
+from pyspark.sql import functions as F
+
+from tablearn.operators import metrics as me
 from tablearn.plans import score_jobs
 
 
@@ -10,3 +13,12 @@ def test_error_and_accuracy_cover_the_same_rows(spark, odd_dir):
     for r in report:
         error, n = errors[r.model_tag]
         assert n == r.support and abs(error + r.precision - 1) < 1e-12
+
+
+def test_more_scores_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(me, "TASK_SCORES", 100)
+    ids = spark.range(3000).select(F.col("id").alias("score_id"), F.concat(F.lit("run_"), F.col("id") % 3).alias("model_tag"), (F.col("id") / 6).cast("long").alias("person_id"))
+    latest = me.latest_scores(ids.select("*", F.lit(0.5).alias("probability"), F.lit(1).alias("predicted"), F.timestamp_seconds("score_id").alias("scored_at")))
+    tasks = latest.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 20 and max(r["count"] for r in tasks) < 150 and sum(r["count"] for r in tasks) == 1500
+    assert latest.agg(F.min(F.col("score_id") % 6)).first()[0] == 3
