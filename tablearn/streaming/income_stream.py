@@ -38,6 +38,20 @@ def _declared(levels: DataFrame) -> DataFrame:
                          F.col("level").alias("canonical")).dropDuplicates(["feature", "key"])
 
 
+def first_spellings(records: DataFrame) -> DataFrame:
+    """The spelling that came first for each (feature, case-folded value).
+
+    The first row of each spelling in each file is found first.  That is a number, which
+    Spark keeps in a hash table; to keep a text by order it would sort all cells."""
+    cells = records.select("_seq.*", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in INCOME_CATEGORIES])))
+    by_file = (cells.where(F.col("value").isNotNull())
+               .groupBy("feature", "value", "file_modification_time", "file_path")
+               .agg(F.min("row_index").alias("row_index")))
+    arrival = F.struct("file_modification_time", "file_path", "row_index")
+    return by_file.groupBy("feature", F.lower("value").alias("key")).agg(F.min_by("value", arrival).alias("first"))
+
+
 def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, levels: DataFrame, out_dir: str) -> None:
     """Clean one micro-batch of first-seen records and write its three parts
     (clean rows, quarantine, new spellings) under ``batch=<batch_id>``.
@@ -54,12 +68,7 @@ def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, levels: Da
             "person_id", F.col("_reason").alias("reason"))
 
         known = read_if_present(spark, f"{out_dir}/spellings")
-        cells = good.select("_seq", F.inline(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in INCOME_CATEGORIES])))
-        first_seen = (cells.where(F.col("value").isNotNull())
-                      .groupBy("feature", F.lower("value").alias("key"))
-                      .agg(F.min_by("value", "_seq").alias("first")))
-        fresh = first_seen.join(_declared(levels), ["feature", "key"], "left").select(
+        fresh = first_spellings(good).join(_declared(levels), ["feature", "key"], "left").select(
             "feature", "key", F.coalesce("canonical", "first").alias("canonical"))
         if known is not None:
             earlier = known.where(F.col("batch") < batch_id).select("feature", "key")

@@ -1,15 +1,17 @@
 """The streaming survey ingest: several micro-batches, a restart and replayed
 records must leave the same sink as the batch ingest over the same rows."""
 
+import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tablearn.session import source_path
-from tablearn.sources.ingest import INCOME_COLUMNS, clean_income
+from tablearn.sources.ingest import INCOME_CATEGORIES, INCOME_COLUMNS, clean_income
 from tablearn.sources.tables import read_table
-from tablearn.streaming.income_stream import income_stream_ingest, start_income_stream
+from tablearn.streaming.income_stream import first_spellings, income_stream_ingest, start_income_stream
 
 
 def _rows(df):
@@ -78,6 +80,22 @@ def test_the_spelling_that_came_first_stays(spark, small_dir):
     assert [r[0] for r in spark.read.parquet(f"{work}/sink/clean").select("native_country").distinct().collect()] == ["Xland"]
 
 
+def test_first_spellings_follow_files_then_rows_and_sort_no_cells(spark):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Country names made up for the test.
+    arrived = [((late, "a", 0), "XLAND"), ((early, "b", 5), "Xland"), ((early, "b", 9), "xland"), ((early, "c", 0), "xLAND"),
+               ((early, "b", 0), None), ((late, "a", 1), ""), ((late, "a", 2), "Yland"), ((late, "a", 2), "Yland")]
+    records = spark.createDataFrame(
+        arrived, "_seq struct<file_modification_time timestamp, file_path string, row_index bigint>, native_country string")
+    for c in INCOME_CATEGORIES[:-1]:
+        records = records.withColumn(c, F.lit(None).cast("string"))
+    first = first_spellings(records)
+    assert sorted(map(tuple, first.collect())) == [
+        ("native_country", "", ""), ("native_country", "xland", "Xland"), ("native_country", "yland", "Yland")]
+    nearest_to_rows = re.findall(r"\w+Aggregate", first._jdf.queryExecution().sparkPlan().toString())[-1]
+    assert nearest_to_rows == "HashAggregate"
+
+
 def test_small_files_share_a_batch(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-test-", dir="/tmp")
     raw = read_table(spark, small_dir, "income_rows")
