bank_tree_sweep: know tree nodes by number, and route each row once

Symptom: Growing trees level by level shuffled and sorted far more than the marketing contacts hold, which spills where memory is short.
Evidence: Every grouping and join carried the node's path as text, which grows with depth. Rows that stopped were joined with the nodes a second time when predictions were read.
Fix: Rows carry the parent's id and the level that led to the node; paths stay in the node table, and in rows only for random trees. Routed rows are written once, those that stop and those that go on.
Effect: at 1 GB of input CPU 2284 -> 1897 s, shuffle 9.01 -> 4.44 GB, spill 0.16 -> 0.00 GB, read 3.84 -> 2.58 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 981 -> 186 MB; at 6 GB of input CPU 4552 -> 3586 s, shuffle 22.48 -> 10.99 GB, spill 0.40 -> 0.00 GB, read 11.50 -> 7.28 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 1015 -> 403 MB; with hot keys, at 1 GB of input CPU 2242 -> 1700 s, shuffle 9.01 -> 4.44 GB, spill 0.16 -> 0.00 GB, read 3.84 -> 2.58 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 981 -> 186 MB.

@@ -25,7 +25,12 @@ training) stop there and keep their parent's majority.  Each row carries the
 majorities met along its path, so one unlimited fit answers every depth
 limit: a tree cut at depth d predicts ``preds[min(d, len - 1)]``.
 
-Lineage is cut every level with a reliable checkpoint in the shared folder.
+A row knows its node by two numbers, its parent's id and the level that led to
+it.  Path texts grow with depth and are kept in the node table only, except for
+random trees, whose samples are drawn from the path.
+
+Lineage is cut every level by writing the routed rows to the shared folder, those
+that stopped and those that go on, so no row is routed twice.
 """
 
 from __future__ import annotations
@@ -43,6 +48,7 @@ from tablearn.session import cut_lineage
 CRITERIA = ("entropy", "gini", "majority_error")
 TIE_TOLERANCE = 1e-12
 MAX_LITERAL_LEVELS = 20_000
+NODE = ["model", "parent", "level"]
 MAX_BROADCAST_NODES = 20_000   # their paths are long, but small in files, by which Spark would broadcast them
 
 
@@ -140,20 +146,25 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
     lnames = F.array(*[F.array(*[F.lit(v) for v in lv]) if lv else F.array().cast("array<string>")
                        for lv in coding.levels])
 
-    frontier = rows.select(
+    def child_path(path: Column, f: Column, v: Column) -> Column:
+        piece = F.concat(F.element_at(fnames, f + 1), F.lit("="),
+                         F.coalesce(F.get(F.element_at(lnames, f + 1), v), v.cast("string")))
+        return F.when(path == "", piece).otherwise(F.concat(path, F.lit("/"), piece))
+
+    frontier = cut_lineage(rows.select(
         F.col("model").cast("int").alias("model"), F.col("row_id").cast("long").alias("row_id"),
         F.col("x"), F.col("y").cast("int").alias("y"), F.col("w").cast("double").alias("w"),
-        F.lit("").alias("path"), F.array().cast("array<int>").alias("used"),
-        F.array().cast("array<int>").alias("preds"))
+        F.lit(-1).cast("long").alias("parent"), F.lit(-1).alias("level"), F.array().cast("array<int>").alias("used"),
+        F.array().cast("array<int>").alias("preds"), *[F.lit("").alias("path")] * random_trees))
+    above = None
     node_levels: list[DataFrame] = []
     finished: list[DataFrame] = []
     depth = 0
     while True:
-        frontier = cut_lineage(frontier)
         train = frontier.where(F.col("w") > 0)
-        cls = train.groupBy("model", "path", "y").agg(F.sum("w").alias("c"))
+        cls = train.groupBy(*NODE, "y").agg(F.sum("w").alias("c"))
         c = F.col("c")
-        node = cls.groupBy("model", "path").agg(
+        node = cls.groupBy(*NODE).agg(
             F.sum(c).alias("n"), F.sum(c * F.log2(c)).alias("clogc"), F.sum(c * c).alias("sq"),
             F.max(c).alias("mx"), F.min_by("y", F.struct(-c, F.col("y"))).alias("majority"),
             F.count(F.lit(1)).alias("n_classes"),
@@ -166,31 +177,36 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
             # The node's feature sample is drawn once per row, and only the
             # sampled features are exploded.
             chosen = _sample(F.col("used"), n_feat, k_of, seed_of)
-            exploded = train.select("model", "path", "used", "y", "w", F.inline(F.transform(
+            exploded = train.select(*NODE, "y", "w", F.inline(F.transform(
                 chosen, lambda g: F.struct(g.alias("f"), F.element_at(F.col("x"), g + 1).alias("v")))))
         else:
-            exploded = train.select("model", "path", "used", "y", "w", F.posexplode("x").alias("f", "v"))
+            exploded = train.select(*NODE, "used", "y", "w", F.posexplode("x").alias("f", "v"))
             exploded = exploded.where(~F.array_contains("used", F.col("f")))
-        counts = exploded.groupBy("model", "path", "f", "v", "y").agg(F.sum("w").alias("c"))
-        per_value = counts.groupBy("model", "path", "f", "v").agg(
+        counts = exploded.groupBy(*NODE, "f", "v", "y").agg(F.sum("w").alias("c"))
+        per_value = counts.groupBy(*NODE, "f", "v").agg(
             F.sum(c).alias("nv"), F.sum(c * F.log2(c)).alias("sv"), F.sum(c * c).alias("qv"),
             F.max(c).alias("mv"))
         nv = F.col("nv")
-        per_feat = per_value.groupBy("model", "path", "f").agg(
+        per_feat = per_value.groupBy(*NODE, "f").agg(
             F.sum(nv * F.log2(nv) - F.col("sv")).alias("ent"),
             F.sum(nv - F.col("qv") / nv).alias("gin"),
             F.sum(nv - F.col("mv")).alias("maj"))
-        scored = per_feat.join(node.select("model", "path", "n", "clogc", "sq", "mx"), ["model", "path"])
+        scored = per_feat.join(node.select(*NODE, "n", "clogc", "sq", "mx"), NODE)
         n = F.col("n")
         child = F.when(crit_of == 0, F.col("ent") / n).when(crit_of == 1, F.col("gin") / n).otherwise(F.col("maj") / n)
         scored = scored.withColumn(
             "gain", _impurity(crit_of, n, F.col("clogc"), F.col("sq"), F.col("mx")) - child)
-        best_gain = F.max("gain").over(Window.partitionBy("model", "path"))
+        best_gain = F.max("gain").over(Window.partitionBy(*NODE))
         best = (scored.withColumn("_best", best_gain)
                 .where(F.col("gain") >= F.col("_best") - F.lit(TIE_TOLERANCE))
-                .groupBy("model", "path").agg(F.min_by(F.struct("f", "gain"), F.col("f")).alias("b")))
+                .groupBy(*NODE).agg(F.min_by(F.struct("f", "gain"), F.col("f")).alias("b")))
 
-        decided = node.join(best, ["model", "path"], "left")
+        decided = node.join(best, NODE, "left")
+        if above is None:
+            decided = decided.withColumn("path", F.lit(""))
+        else:
+            decided = decided.join(above, ["model", "parent"]).withColumn(
+                "path", child_path(F.col("parent_path"), F.col("parent_f"), F.col("level")))
         split = F.when(eligible, F.col("b.f"))
         reason = F.lit(None).cast("string")
         for cond, label in ((depth_of >= 0) & (F.lit(depth) >= depth_of), "max_depth"), \
@@ -199,29 +215,28 @@ def grow_trees(rows: DataFrame, coding: LevelCoding, specs: Sequence[TreeSpec],
         decisions = decided.select(
             "model", "path", F.lit(depth).alias("depth"), split.alias("split_f"),
             F.when(eligible, F.col("b.gain")).alias("gain"), "n", "majority", "class_w",
-            F.when(split.isNull(), reason).alias("leaf_reason"))
+            F.when(split.isNull(), reason).alias("leaf_reason"),
+            "parent", "level", F.monotonically_increasing_id().alias("id"))
         decisions = cut_lineage(decisions)
-        node_levels.append(decisions)
+        node_levels.append(decisions.drop("parent", "level", "id"))
         n_nodes, n_split = decisions.agg(F.count("*"), F.count("split_f")).first()
 
-        chosen_splits = decisions.select("model", "path", "split_f", "majority")
+        chosen_splits = decisions.select(*NODE, "id", "split_f", "majority")
+        above = decisions.where(F.col("split_f").isNotNull()).select(
+            "model", F.col("id").alias("parent"), F.col("path").alias("parent_path"), F.col("split_f").alias("parent_f"))
         if n_nodes > MAX_BROADCAST_NODES:
-            chosen_splits = chosen_splits.hint("merge")
-        routed = frontier.join(chosen_splits, ["model", "path"], "left")
+            chosen_splits, above = chosen_splits.hint("merge"), above.hint("merge")
+        routed = frontier.join(chosen_splits, NODE, "left")
         with_pred = F.when(F.col("majority").isNull(), F.col("preds")).otherwise(
             F.concat(F.col("preds"), F.array(F.col("majority"))))
-        routed = routed.withColumn("preds", with_pred)
-        stop = F.col("split_f").isNull()
-        finished.append(routed.where(stop).select("model", "row_id", "preds"))
         f = F.col("split_f")
         v = F.element_at(F.col("x"), f + 1)
-        piece = F.concat(F.element_at(fnames, f + 1), F.lit("="),
-                         F.coalesce(F.get(F.element_at(lnames, f + 1), v), v.cast("string")))
-        child_path = F.when(F.col("path") == "", piece).otherwise(F.concat(F.col("path"), F.lit("/"), piece))
-        frontier = routed.where(~stop).select(
-            "model", "row_id", "x", "y", "w", child_path.alias("path"),
-            F.concat("used", F.array(f)).alias("used"),
-            "preds")
+        routed = cut_lineage(routed.select(
+            "model", "row_id", "x", "y", "w", F.col("id").alias("parent"), v.alias("level"),
+            F.concat("used", F.array(f)).alias("used"), with_pred.alias("preds"), f.isNull().alias("stopped"),
+            *[child_path(F.col("path"), f, v).alias("path")] * random_trees))
+        finished.append(routed.where("stopped").select("model", "row_id", "preds"))
+        frontier = routed.where("not stopped").drop("stopped")
         depth += 1
         if n_split == 0 or (max_levels is not None and depth > max_levels):
             if n_split:

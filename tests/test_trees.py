@@ -132,3 +132,19 @@ def test_many_nodes_are_not_broadcast_and_give_the_same_tree(spark, monkeypatch)
         fit = tr.grow_trees(rows, coding, [tr.TreeSpec()])
         found.append((sorted(map(str, fit.nodes.select("path", "split_f", "n").collect())), sorted(map(str, fit.predictions.collect()))))
     assert found[0] == found[1]
+
+
+def test_predictions_are_read_and_not_joined_again(spark):
+    rng = random.Random(4)
+    train = [(tuple(rng.randrange(3) for _ in range(4)), rng.randrange(3)) for _ in range(40)]
+    fit = _fit(spark, train, [(-1, 0, 0, 0)], 4, ["entropy", "gini"])
+    assert "Join" not in fit.predictions._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.model, r.row_id) for r in fit.predictions.collect()) == [(m, i) for m in range(2) for i in range(41)]
+
+
+def test_rows_without_levels_stop_below_the_split(spark):
+    rows = spark.createDataFrame([(0, i, [i % 2, None if i > 5 else i % 3], i % 2 if i < 4 else i % 3 % 2, 1.0) for i in range(9)]
+                                 + [(0, 9, [None, None], 0, 0.0)], "model int, row_id long, x array<int>, y int, w double")
+    fit = tr.grow_trees(rows, tr.LevelCoding(["a", "b"], [list("01"), list("012")], ["0", "1"]), [tr.TreeSpec()])
+    preds = {r.row_id: r.preds for r in fit.predictions.collect()}
+    assert preds[3] == [0, 0, 1] and [preds[i] for i in range(6, 10)] == [[0]] * 4 and len(preds) == 10
